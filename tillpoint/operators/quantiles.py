@@ -201,3 +201,31 @@ def exact_medians(df: DataFrame, columns: list[str], **kw) -> dict[str, float |
         r_lo, r_hi, _ = _positions(n, 0.5)
         out[c] = (values[(c, r_lo)] + values[(c, r_hi)]) / 2.0
     return out
+
+
+def order_statistics_at_ranks(df: DataFrame, ranks: dict[str, list[int]], counts: dict[str, int],
+                              *, cap: int = 10_000, accuracy: int = 10_000, max_rounds: int = 12
+                              ) -> dict[tuple[str, int], float]:
+    """Exact values at given 0-based ranks (``counts`` = non-null values per column, known).
+    Same bracketing as ``exact_order_statistics``."""
+    brackets: dict[tuple[str, int], _Bracket] = {}
+    for c, rs in ranks.items():
+        for r in rs:
+            if 0 <= r < counts.get(c, 0):
+                brackets[(c, r)] = _Bracket(c, r, r / max(counts[c] - 1, 1),
+                                            size=counts[c])
+    for _ in range(max_rounds):
+        todo = [b for b in brackets.values() if not b.done]
+        if not todo:
+            break
+        small = [b for b in todo if b.size is not None and b.size <= cap]
+        large = [b for b in todo if b not in small]
+        if small:
+            _resolve_small(df, small)
+        if large:
+            _refine(df, large, accuracy)
+            _verify(df, large, counts)
+    for b in brackets.values():
+        if not b.done:
+            raise RuntimeError(f"order statistic of {b.column} did not converge")
+    return {k: b.value for k, b in brackets.items()}

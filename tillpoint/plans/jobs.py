@@ -8,10 +8,13 @@ loaded once (``plans.load.ensure_warehouse``) and reused while its input files a
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillpoint.plans import reports
-from tillpoint.plans.load import published_clean, published_star
+from tillpoint.plans import analytics, profiling, quality, reports
+from tillpoint.plans.load import etl_load_job, published_clean, published_star
 from tillpoint.plans.star import StarSchema
+from tillpoint.schema import DATA_COLUMNS, ORDER_COLUMN
+from tillpoint.sources.tables import read_retail_raw, read_table
 
 
 def clean_from_folder(spark: SparkSession, folder: str) -> DataFrame:
@@ -126,3 +129,168 @@ def sentiment_by_category_job(spark: SparkSession, folder: str) -> DataFrame:
 def sentiment_matrix_job(spark: SparkSession, folder: str) -> DataFrame:
     s = star_from_folder(spark, folder)
     return reports.sentiment_matrix(reports.sentiment_by_category(s.fact, s.products, s.logistics))
+
+
+# ---- analyses over the star schema -------------------------------------------------------
+
+def monthly_revenue_growth_job(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.monthly_revenue_growth(star_from_folder(spark, folder).fact)
+
+
+def nps_score_by_category_job(spark: SparkSession, folder: str) -> DataFrame:
+    s = star_from_folder(spark, folder)
+    return analytics.nps_score_by_category(s.fact, s.products)
+
+
+def cohort_retention_job(spark: SparkSession, folder: str) -> DataFrame:
+    s = star_from_folder(spark, folder)
+    return analytics.cohort_retention(s.fact, s.customers)
+
+
+def customer_repeat_intervals_job(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.customer_repeat_intervals(star_from_folder(spark, folder).fact)
+
+
+def customer_monthly_running_revenue_job(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.customer_monthly_running_revenue(star_from_folder(spark, folder).fact)
+
+
+def top_products_per_category_job(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.top_products_per_category(star_from_folder(spark, folder).products)
+
+
+def revenue_rollup_geography_job(spark: SparkSession, folder: str) -> DataFrame:
+    s = star_from_folder(spark, folder)
+    return analytics.revenue_rollup_geography(s.fact, s.geography)
+
+
+def revenue_cube_logistics_job(spark: SparkSession, folder: str) -> DataFrame:
+    s = star_from_folder(spark, folder)
+    return analytics.revenue_cube_logistics(s.fact, s.logistics)
+
+
+def brand_share_in_category_job(spark: SparkSession, folder: str) -> DataFrame:
+    s = star_from_folder(spark, folder)
+    return analytics.brand_share_in_category(s.fact, s.products)
+
+
+def customers_never_delivered_job(spark: SparkSession, folder: str) -> DataFrame:
+    s = star_from_folder(spark, folder)
+    return analytics.customers_never_delivered(s.fact, s.customers)
+
+
+def customer_rfm_scores_job(spark: SparkSession, folder: str) -> DataFrame:
+    s = star_from_folder(spark, folder)
+    return analytics.customer_rfm_scores(s.fact, s.customers)
+
+
+def income_spend_correlation_job(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.income_spend_correlation(star_from_folder(spark, folder).customers)
+
+
+def weekday_quarter_revenue_job(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.weekday_quarter_revenue(star_from_folder(spark, folder).fact)
+
+
+def payment_mix_by_country_job(spark: SparkSession, folder: str) -> DataFrame:
+    s = star_from_folder(spark, folder)
+    return analytics.payment_mix_by_country(s.fact, s.geography, s.logistics)
+
+
+def sales_velocity_job(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.sales_velocity(star_from_folder(spark, folder).fact)
+
+
+def shipping_status_association_job(spark: SparkSession, folder: str) -> DataFrame:
+    s = star_from_folder(spark, folder)
+    return analytics.shipping_status_association(s.fact, s.logistics)
+
+
+def daily_revenue_moving_average_job(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.daily_revenue_moving_average(star_from_folder(spark, folder).fact)
+
+
+def first_vs_repeat_revenue_job(spark: SparkSession, folder: str) -> DataFrame:
+    s = star_from_folder(spark, folder)
+    return analytics.first_vs_repeat_revenue(s.fact, s.customers)
+
+
+def approx_distinct_customers_by_month_job(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.approx_distinct_customers_by_month(star_from_folder(spark, folder).fact)
+
+
+# ---- data quality --------------------------------------------------------------------------
+
+def quarantine_invalid_rows_job(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.quarantine_invalid_rows(read_retail_raw(spark, folder))
+
+
+def repeat_transaction_ids_job(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.repeat_transaction_ids(clean_from_folder(spark, folder))
+
+
+def customer_attribute_conflicts_job(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.customer_attribute_conflicts(clean_from_folder(spark, folder))
+
+
+def customer_segment_history_job(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.customer_segment_history(clean_from_folder(spark, folder))
+
+
+def warehouse_consistency_check_job(spark: SparkSession, folder: str) -> DataFrame:
+    s = star_from_folder(spark, folder)
+    return quality.consistency_checks(spark, clean_from_folder(spark, folder), s.tables())
+
+
+def retail_etl_load_job(spark: SparkSession, folder: str) -> DataFrame:
+    return etl_load_job(spark, folder)
+
+
+# ---- profiling of the raw export ------------------------------------------------------------
+
+def _raw_profile_input(spark: SparkSession, folder: str) -> DataFrame:
+    return read_retail_raw(spark, folder)
+
+
+def profile_head_job(spark: SparkSession, folder: str) -> DataFrame:
+    return profiling.profile_head(read_table(spark, folder, "retail_raw")
+                                  .select(ORDER_COLUMN, *DATA_COLUMNS), ORDER_COLUMN, 5)
+
+
+def profile_schema_job(spark: SparkSession, folder: str) -> DataFrame:
+    return profiling.profile_schema(spark, _raw_profile_input(spark, folder), [ORDER_COLUMN])
+
+
+def profile_nulls_job(spark: SparkSession, folder: str) -> DataFrame:
+    return profiling.profile_nulls(spark, _raw_profile_input(spark, folder), [ORDER_COLUMN])
+
+
+def profile_duplicates_job(spark: SparkSession, folder: str) -> DataFrame:
+    return profiling.profile_duplicates(_raw_profile_input(spark, folder), [ORDER_COLUMN])
+
+
+def profile_cardinality_job(spark: SparkSession, folder: str) -> DataFrame:
+    return profiling.profile_cardinality(_raw_profile_input(spark, folder), [ORDER_COLUMN])
+
+
+def profile_value_counts_job(spark: SparkSession, folder: str) -> DataFrame:
+    return profiling.profile_value_counts(_raw_profile_input(spark, folder), [ORDER_COLUMN], 20)
+
+
+def profile_numeric_job(spark: SparkSession, folder: str) -> DataFrame:
+    return profiling.profile_numeric(spark, _raw_profile_input(spark, folder), [ORDER_COLUMN])
+
+
+def approx_profile_cardinality_job(spark: SparkSession, folder: str) -> DataFrame:
+    return profiling.approx_profile_cardinality(spark, _raw_profile_input(spark, folder),
+                                                [ORDER_COLUMN])
+
+
+def approx_numeric_quantiles_job(spark: SparkSession, folder: str) -> DataFrame:
+    return profiling.approx_numeric_quantiles(spark, _raw_profile_input(spark, folder),
+                                              [ORDER_COLUMN])
+
+
+def approx_top_brands_job(spark: SparkSession, folder: str) -> DataFrame:
+    raw = _raw_profile_input(spark, folder).select(F.col("Product_Brand").alias("product_brand"))
+    return profiling.approx_heavy_hitters(raw, "product_brand", 0.05)
