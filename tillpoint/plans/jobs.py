@@ -14,7 +14,9 @@ from tillpoint.plans import analytics, profiling, quality, reports
 from tillpoint.plans.load import etl_load_job, published_clean, published_star
 from tillpoint.plans.star import StarSchema
 from tillpoint.schema import DATA_COLUMNS, ORDER_COLUMN
-from tillpoint.sources.tables import read_retail_raw, read_table
+from tillpoint.sources import csv_export
+from tillpoint.sources.tables import read_retail_feed, read_retail_raw, read_table, spread_files
+from tillpoint.streaming import feed
 
 
 def clean_from_folder(spark: SparkSession, folder: str) -> DataFrame:
@@ -294,3 +296,32 @@ def approx_numeric_quantiles_job(spark: SparkSession, folder: str) -> DataFrame:
 def approx_top_brands_job(spark: SparkSession, folder: str) -> DataFrame:
     raw = _raw_profile_input(spark, folder).select(F.col("Product_Brand").alias("product_brand"))
     return profiling.approx_heavy_hitters(raw, "product_brand", 0.05)
+
+
+# ---- CSV export and transaction feed ------------------------------------------------------
+
+def retail_csv_ingest_job(spark: SparkSession, folder: str) -> DataFrame:
+    files = spread_files(read_table(spark, folder, "retail_export_files"))
+    return csv_export.ingest_export_files(files)[0]
+
+
+def feed_dedup_redeliveries_job(spark: SparkSession, folder: str) -> DataFrame:
+    return feed.drop_redeliveries(read_retail_feed(spark, folder))
+
+
+def feed_transactions_upsert_job(spark: SparkSession, folder: str) -> DataFrame:
+    return feed.latest_per_transaction(read_retail_feed(spark, folder))
+
+
+def feed_status_transitions_job(spark: SparkSession, folder: str) -> DataFrame:
+    return feed.status_transitions(read_retail_feed(spark, folder))
+
+
+def feed_daily_revenue_stream_job(spark: SparkSession, folder: str) -> DataFrame:
+    return feed.daily_revenue_with_lateness(read_retail_feed(spark, folder), 2)
+
+
+def feed_customer_upsert_job(spark: SparkSession, folder: str) -> DataFrame:
+    current = feed.latest_per_transaction(read_retail_feed(spark, folder))
+    customers = star_from_folder(spark, folder).customers
+    return feed.upsert_customers(customers, feed.feed_customer_totals(current))

@@ -37,3 +37,12 @@ def read_retail_feed(spark: SparkSession, folder: str) -> DataFrame:
     df = read_table(spark, folder, "retail_feed").select("feed_seq", "arrived_at", *DATA_COLUMNS)
     df = df.withColumn("arrived_at", F.col("arrived_at").cast("timestamp_ntz"))
     return missing_numbers_as_null(df)
+
+
+def spread_files(files: DataFrame) -> DataFrame:
+    """Spread a table of whole files over the cluster's cores when it arrives in fewer
+    partitions (a small table of large texts is often stored as one row group)."""
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    if files.rdd.getNumPartitions() < cores:
+        return files.repartition(cores)
+    return files
