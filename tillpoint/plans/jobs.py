@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillpoint.plans import analytics, profiling, quality, reports
+from tillpoint.plans import analytics, identity, ml, profiling, quality, reports
 from tillpoint.plans.load import etl_load_job, published_clean, published_star
 from tillpoint.plans.star import StarSchema
 from tillpoint.schema import DATA_COLUMNS, ORDER_COLUMN
@@ -325,3 +325,31 @@ def feed_customer_upsert_job(spark: SparkSession, folder: str) -> DataFrame:
     current = feed.latest_per_transaction(read_retail_feed(spark, folder))
     customers = star_from_folder(spark, folder).customers
     return feed.upsert_customers(customers, feed.feed_customer_totals(current))
+
+
+# ---- entity resolution ---------------------------------------------------------------------
+
+def customer_identity_resolution_job(spark: SparkSession, folder: str) -> DataFrame:
+    return identity.customer_identity_clusters(read_retail_raw(spark, folder))
+
+
+def brand_spelling_variants_job(spark: SparkSession, folder: str) -> DataFrame:
+    return identity.brand_spelling_groups(read_retail_raw(spark, folder))
+
+
+# ---- models ----------------------------------------------------------------------------------
+
+def rating_prediction_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Hold-out: records whose record_no is divisible by 5 are predicted, the rest train."""
+    raw = read_retail_raw(spark, folder)
+    return ml.rating_prediction(raw, (F.col("record_no") % 5) == 0)
+
+
+def loyalty_prediction_job(spark: SparkSession, folder: str) -> DataFrame:
+    s = star_from_folder(spark, folder)
+    return ml.loyalty_prediction(s.fact, s.customers)
+
+
+def customer_kmeans_segments_job(spark: SparkSession, folder: str) -> DataFrame:
+    s = star_from_folder(spark, folder)
+    return ml.customer_kmeans_segments(s.fact, s.customers)
