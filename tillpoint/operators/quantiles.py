@@ -37,6 +37,7 @@ class _Bracket:
     slack: float = 2.0          # bracket half-width in units of the sketch's rank error
     value: float | None = None
     done: bool = False
+    stuck: bool = False         # the sketch can no longer narrow the bracket (heavy ties)
 
 
 def _inside(b: _Bracket) -> Column:
@@ -107,12 +108,19 @@ def exact_order_statistics(df: DataFrame, wanted: dict[str, list[float]], *, cap
         if not todo:
             break
         small = [b for b in todo if b.size is not None and b.size <= cap]
-        large = [b for b in todo if b not in small]
+        stuck = [b for b in todo if b not in small and b.stuck]
+        large = [b for b in todo if b not in small and not b.stuck]
         if small:
             _resolve_small(df, small)
+        for b in stuck:
+            _resolve_by_counts(df, b)
         if large:
+            before = {id(b): (b.lo, b.hi, b.size) for b in large}
             _refine(df, large, accuracy)
             _verify(df, large, counts)
+            for b in large:
+                if not b.done and (b.lo, b.hi, b.size) == before[id(b)]:
+                    b.stuck = True
     for b in brackets.values():
         if not b.done:
             raise RuntimeError(f"exact order statistic of {b.column} did not converge")
@@ -169,6 +177,20 @@ def _resolve_small(df: DataFrame, brackets: list[_Bracket]) -> None:
         b.value, b.done = float(values[b.rank - b.below]), True
 
 
+def _resolve_by_counts(df: DataFrame, b: _Bracket) -> None:
+    """A bracket the sketch cannot split holds few distinct values repeated many times:
+    count rows per distinct value inside it and walk the counts to the rank."""
+    rows = (df.where(_inside(b)).groupBy(b.column).agg(F.count(F.lit(1)).alias("n"))
+              .orderBy(b.column).collect())
+    pos = b.rank - b.below
+    for r in rows:
+        if pos < r["n"]:
+            b.value, b.done = float(r[b.column]), True
+            return
+        pos -= r["n"]
+    raise RuntimeError(f"rank outside the bracket of {b.column}")
+
+
 def exact_quantiles(df: DataFrame, columns: list[str], probabilities: list[float], **kw
                     ) -> dict[str, list[float | None]]:
     """Exact quantiles with linear interpolation between order statistics at position
@@ -219,12 +241,19 @@ def order_statistics_at_ranks(df: DataFrame, ranks: dict[str, list[int]], counts
         if not todo:
             break
         small = [b for b in todo if b.size is not None and b.size <= cap]
-        large = [b for b in todo if b not in small]
+        stuck = [b for b in todo if b not in small and b.stuck]
+        large = [b for b in todo if b not in small and not b.stuck]
         if small:
             _resolve_small(df, small)
+        for b in stuck:
+            _resolve_by_counts(df, b)
         if large:
+            before = {id(b): (b.lo, b.hi, b.size) for b in large}
             _refine(df, large, accuracy)
             _verify(df, large, counts)
+            for b in large:
+                if not b.done and (b.lo, b.hi, b.size) == before[id(b)]:
+                    b.stuck = True
     for b in brackets.values():
         if not b.done:
             raise RuntimeError(f"order statistic of {b.column} did not converge")
