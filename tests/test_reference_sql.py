@@ -1,27 +1,59 @@
-"""The cleaning job against its reference SQL, run in DuckDB over the same input table."""
+"""Jobs against their reference SQL, run in DuckDB over the same input table."""
 
+import math
 from pathlib import Path
 
 import duckdb
-import numpy as np
+import pytest
 
-from tillpoint.plans.jobs import clean_transactions_job
+from tillpoint.plans import jobs
+from tillpoint.plans.sql import reference_queries
 
+SQL = reference_queries()
 
-def test_clean_transactions_matches_reference_sql(spark, data_dir):
-    folder = f"{data_dir}/sf0.01"
-    sql = (Path(__file__).resolve().parents[1] / "tillpoint/plans/sql/clean_transactions.sql"
-           ).read_text()
+
+def _norm(v):
+    if v is None or (isinstance(v, float) and math.isnan(v)):
+        return None
+    if hasattr(v, "item"):
+        v = v.item()
+    return v
+
+
+def _rows(df_pandas):
+    cols = list(df_pandas.columns)
+    out = []
+    for rec in df_pandas.itertuples(index=False):
+        out.append(tuple(_norm(v) for v in rec))
+    return cols, out
+
+
+def _key(row):
+    return tuple((0, "") if v is None else (1, round(v, 6) if isinstance(v, float) else str(v))
+                 for v in row)
+
+
+def _same(a, b):
+    if a is None or b is None:
+        return a is None and b is None
+    if isinstance(a, float) or isinstance(b, float):
+        return math.isclose(float(a), float(b), rel_tol=1e-9, abs_tol=1e-9)
+    return str(a) == str(b)
+
+
+@pytest.fixture(scope="module")
+def duck(data_dir):
     con = duckdb.connect()
-    con.execute(f"CREATE VIEW retail_raw AS SELECT * FROM '{folder}/retail_raw.parquet'")
-    want = con.execute(sql).df().sort_values("record_no").reset_index(drop=True)
-    got = clean_transactions_job(spark, folder).toPandas().sort_values("record_no") \
-        .reset_index(drop=True)
-    assert list(got.columns) == list(want.columns)
+    con.execute(f"CREATE VIEW retail_raw AS SELECT * FROM '{data_dir}/sf0.01/retail_raw.parquet'")
+    return con
+
+
+@pytest.mark.parametrize("name", sorted(SQL))
+def test_job_matches_reference_sql(spark, data_dir, duck, name):
+    want_cols, want = _rows(duck.execute(SQL[name]).df())
+    got_df = getattr(jobs, f"{name}_job")(spark, f"{data_dir}/sf0.01")
+    got_cols, got = _rows(got_df.toPandas())
+    assert got_cols == want_cols
     assert len(got) == len(want)
-    for c in want.columns:
-        a, b = want[c], got[c]
-        if a.dtype.kind == "f":
-            assert np.allclose(a.astype(float), b.astype(float), rtol=1e-12, equal_nan=True), c
-        else:
-            assert (a.astype(str) == b.astype(str)).all(), c
+    for g, w in zip(sorted(got, key=_key), sorted(want, key=_key)):
+        assert all(_same(x, y) for x, y in zip(g, w)), (g, w)

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillpoint.plans import analytics, identity, ml, profiling, quality, reports
+from tillpoint.plans import analytics, dashboard, identity, ml, profiling, quality, reports
 from tillpoint.plans.load import etl_load_job, published_clean, published_star
 from tillpoint.plans.star import StarSchema
 from tillpoint.schema import DATA_COLUMNS, ORDER_COLUMN
@@ -353,3 +353,13 @@ def loyalty_prediction_job(spark: SparkSession, folder: str) -> DataFrame:
 def customer_kmeans_segments_job(spark: SparkSession, folder: str) -> DataFrame:
     s = star_from_folder(spark, folder)
     return ml.customer_kmeans_segments(s.fact, s.customers)
+
+
+# ---- whole-page refreshes --------------------------------------------------------------------
+
+def dashboard_refresh_job(spark: SparkSession, folder: str) -> DataFrame:
+    return dashboard.dashboard_refresh(star_from_folder(spark, folder))
+
+
+def raw_profile_report_job(spark: SparkSession, folder: str) -> DataFrame:
+    return dashboard.raw_profile_report(spark, read_retail_raw(spark, folder), ORDER_COLUMN)
