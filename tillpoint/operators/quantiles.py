@@ -101,7 +101,7 @@ def exact_order_statistics(df: DataFrame, wanted: dict[str, list[float]], *, cap
 
     for b in brackets.values():
         b.size = None
-    _verify(df, list(brackets.values()), counts)
+    _first_pass(df, list(brackets.values()), counts, cap, accuracy)
 
     for _ in range(max_rounds):
         todo = [b for b in brackets.values() if not b.done]
@@ -127,6 +127,57 @@ def exact_order_statistics(df: DataFrame, wanted: dict[str, list[float]], *, cap
     return counts, {k: b.value for k, b in brackets.items()}
 
 
+def _first_pass(df: DataFrame, brackets: list[_Bracket], counts: dict[str, int], cap: int,
+                accuracy: int) -> None:
+    """Check every sketch bracket and, where the sketch's error bound keeps the values strictly
+    inside it below ``cap``, resolve its ranks in the same pass.
+
+    Per distinct (column, lo, hi): values below lo, equal to lo, equal to hi, and the values
+    strictly between (sorted).  Ties at the ends are only counted, so a heavily repeated value
+    never has to be collected; the values strictly between two sketch answers around rank
+    q*n number at most about 6n/accuracy."""
+    groups: dict[tuple[str, float | None, float | None], list[_Bracket]] = {}
+    for b in brackets:
+        groups.setdefault((b.column, b.lo, b.hi), []).append(b)
+    aggs = []
+    keys = list(groups)
+    for i, (c, lo, hi) in enumerate(keys):
+        v = F.col(c)
+        if lo is None:
+            continue
+        aggs += [F.count_if(v < F.lit(lo)).alias(f"b{i}"), F.count_if(v == F.lit(lo)).alias(f"l{i}"),
+                 F.count_if(v == F.lit(hi)).alias(f"h{i}")]
+        strictly = (v > F.lit(lo)) & (v < F.lit(hi))
+        if counts[c] * 6 <= cap * accuracy:
+            aggs.append(F.sort_array(F.collect_list(F.when(strictly, v))).alias(f"v{i}"))
+        else:
+            aggs.append(F.count_if(strictly).alias(f"m{i}"))
+    row = df.agg(*aggs).first() if aggs else None
+    for i, key in enumerate(keys):
+        c, lo, hi = key
+        for b in groups[key]:
+            if lo is None:
+                b.lo, b.hi, b.below, b.size = None, None, 0, counts[c]
+                continue
+            below, eq_lo = int(row[f"b{i}"]), int(row[f"l{i}"])
+            eq_hi = 0 if hi == lo else int(row[f"h{i}"])
+            inside = row[f"v{i}"] if f"v{i}" in row else None
+            m_in = len(inside) if inside is not None else int(row[f"m{i}"])
+            pos = b.rank - below
+            if pos < 0 or pos >= eq_lo + m_in + eq_hi:
+                # the sketch missed: reopen and let the narrowing loop take over
+                b.lo, b.hi, b.below, b.size = None, None, 0, counts[c]
+                b.slack *= 4
+            elif pos < eq_lo:
+                b.value, b.done = lo, True
+            elif pos >= eq_lo + m_in:
+                b.value, b.done = hi, True
+            elif inside is not None:
+                b.value, b.done = float(inside[pos - eq_lo]), True
+            else:
+                b.below, b.size = below, eq_lo + m_in + eq_hi
+
+
 def _verify(df: DataFrame, brackets: list[_Bracket], counts: dict[str, int]) -> None:
     """Count values below and inside each proposed bracket; keep brackets that hold the rank,
     fall back to the previous bracket (widening the next proposal) otherwise."""

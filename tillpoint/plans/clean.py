@@ -76,11 +76,12 @@ def text_fill_columns(df: DataFrame) -> list[str]:
             if f.dataType.simpleString() == "string" and f.name not in (DATE_SOURCE,)]
 
 
-def compute_stats(prepared: DataFrame) -> CleaningStats:
+def compute_stats(prepared: DataFrame, *, materialize: bool = True) -> CleaningStats:
     """Median date, numeric medians and text modes of the prepared rows.
 
-    The medians need a few passes over the data (see ``operators.quantiles``), so the prepared
-    rows are kept in memory and on disk for the duration and released afterwards."""
+    The medians need a few passes over the data (see ``operators.quantiles``).  Unless the
+    prepared rows are already a written table (``materialize=False``), the columns the
+    statistics need are kept in memory and on disk for the duration and released afterwards."""
     seconds = "__date_seconds"
     d = F.col(DATE_KEY)
     num_cols = [c for c in MEDIAN_FILL_COLUMNS if c in prepared.columns]
@@ -88,7 +89,10 @@ def compute_stats(prepared: DataFrame) -> CleaningStats:
         *num_cols,
         (F.unix_date(F.to_date(d)).cast("double") * 86400.0).alias(seconds),
         *[F.col(c) for c in text_fill_columns(prepared)],
-    ).persist(StorageLevel.MEMORY_AND_DISK)
+    )
+    if materialize:
+        stats_input = stats_input.persist(StorageLevel.MEMORY_AND_DISK)
+        stats_input.count()  # fill the cache once, before the concurrent jobs read it
     try:
         # The median passes and the mode job are independent: submit them concurrently.
         with ThreadPoolExecutor(max_workers=2) as pool:
@@ -97,7 +101,8 @@ def compute_stats(prepared: DataFrame) -> CleaningStats:
             modes_f = pool.submit(column_modes, stats_input, text_fill_columns(prepared))
             meds, modes = meds_f.result(), modes_f.result()
     finally:
-        stats_input.unpersist()
+        if materialize:
+            stats_input.unpersist()
     med_seconds = meds.pop(seconds)
     median_date = None
     if med_seconds is not None:

@@ -3,8 +3,9 @@
 Order of work, each step reading the written output of the one before (so no step recomputes
 the deduplication or the dimension aggregates of another):
 
-1. cleaning statistics over the deduplicated rows (``plans.clean``);
-2. the clean rows are written once as a staging table;
+1. the deduplicated, key-filtered rows are written once as a staging table, and the cleaning
+   statistics are taken over it (``plans.clean``);
+2. the clean rows (a narrow projection of that table) are written as a staging table;
 3. the four dimensions are built from the staging table and written (independent jobs, run
    concurrently);
 4. the fact is built from the staging table and the written dimensions, and written;
@@ -35,6 +36,7 @@ from tillpoint.sources.tables import read_retail_raw, table_path
 
 STAGING = "staging"
 CLEAN_TABLE = "clean_transactions"
+PREPARED_TABLE = "deduplicated"
 
 STAGE_SCHEMA = T.StructType([
     T.StructField("stage", T.StringType(), False),
@@ -55,8 +57,11 @@ def load_warehouse(spark: SparkSession, raw: DataFrame, target: str,
     root = f"{target.rstrip('/')}/v={stamp}"
     staging = f"{target.rstrip('/')}/{STAGING}/{stamp}/{CLEAN_TABLE}"
 
-    prepared = prepare(raw)
-    stats = compute_stats(prepared)
+    # Deduplicate once and write the result: the statistics and the clean rows both read it.
+    prepared_path = f"{target.rstrip('/')}/{STAGING}/{stamp}/{PREPARED_TABLE}"
+    prepare(raw).write.mode("errorifexists").parquet(prepared_path)
+    prepared = spark.read.parquet(prepared_path)
+    stats = compute_stats(prepared, materialize=False)
     apply_stats(prepared, stats).write.mode("errorifexists").parquet(staging)
     clean = spark.read.parquet(staging)
 
