@@ -55,9 +55,12 @@ def split_records(files: DataFrame, name_col: str = "file_name", text_col: str =
     header = F.transform(
         F.regexp_extract_all(F.concat(F.lit(","), F.element_at("records", 1)),
                              F.lit(FIELD_IN_RECORD), 1), _unquote)
-    exploded = with_records.select(
-        "file_name", header.alias("header"),
-        F.posexplode(F.slice("records", 2, 1 << 30)).alias("pos", "record"))
+    # header and body are split before exploding, so an exploded record row carries only the
+    # header, never the array of all the file's records
+    split = with_records.select("file_name", header.alias("header"),
+                                F.slice("records", 2, 1 << 30).alias("body"))
+    exploded = split.select("file_name", "header",
+                            F.posexplode("body").alias("pos", "record"))
     fields = F.regexp_extract_all(F.concat(F.lit(","), F.col("record")), F.lit(FIELD_IN_RECORD), 1)
     return exploded.select(
         "file_name", (F.col("pos") + 1).cast("long").alias("record_in_file"), "header",

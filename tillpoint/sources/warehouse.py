@@ -14,6 +14,7 @@ replacing earlier content (Spark's JDBC writer in overwrite mode).
 from __future__ import annotations
 
 import hashlib
+import tempfile
 import time
 import uuid
 
@@ -95,14 +96,27 @@ def input_fingerprint(spark: SparkSession, paths: list[str]) -> str:
     return h.hexdigest()[:24]
 
 
+_LOCAL_FOLDER: list[str] = []
+
+
+def _local_session_folder() -> str:
+    if not _LOCAL_FOLDER:
+        _LOCAL_FOLDER.append(tempfile.mkdtemp(prefix="tillpoint-"))
+    return _LOCAL_FOLDER[0]
+
+
 def shared_folder(spark: SparkSession, name: str) -> str:
     """A folder for written intermediate tables: ``spark.tillpoint.warehouse.dir`` if set,
-    else under the cluster's shared checkpoint folder (``spark.checkpoint.dir``)."""
+    else under the cluster's shared checkpoint folder (``spark.checkpoint.dir``).  Only a
+    local-mode session without either falls back to a temporary folder of its own."""
     base = spark.conf.get("spark.tillpoint.warehouse.dir", None)
     if not base:
         base = spark.conf.get("spark.checkpoint.dir", None)
         if not base:
             base = spark.sparkContext.getCheckpointDir()
+        if not base and spark.sparkContext.master.startswith("local"):
+            # a single-machine session has no shared storage to name; use a folder of its own
+            base = _local_session_folder()
         if not base:
             raise RuntimeError("set spark.checkpoint.dir (a shared folder) or "
                                "spark.tillpoint.warehouse.dir")
