@@ -1,7 +1,7 @@
 """Jobs against their reference SQL, run in DuckDB over the same input table."""
 
+import datetime as dt
 import math
-from pathlib import Path
 
 import duckdb
 import pytest
@@ -13,10 +13,16 @@ SQL = reference_queries()
 
 
 def _norm(v):
+    if isinstance(v, (list, tuple)) or (hasattr(v, "shape") and getattr(v, "ndim", 0) > 0):
+        return tuple(str(x) for x in v)
     if v is None or (isinstance(v, float) and math.isnan(v)):
         return None
+    if hasattr(v, "to_pydatetime"):
+        v = v.to_pydatetime()
     if hasattr(v, "item"):
         v = v.item()
+    if isinstance(v, dt.date) and not isinstance(v, dt.datetime):
+        v = dt.datetime(v.year, v.month, v.day)
     return v
 
 
@@ -29,8 +35,8 @@ def _rows(df_pandas):
 
 
 def _key(row):
-    return tuple((0, "") if v is None else (1, round(v, 6) if isinstance(v, float) else str(v))
-                 for v in row)
+    return tuple((0, "") if v is None else
+                 (1, f"{v:.6e}" if isinstance(v, float) else str(v)) for v in row)
 
 
 def _same(a, b):
@@ -44,7 +50,8 @@ def _same(a, b):
 @pytest.fixture(scope="module")
 def duck(data_dir):
     con = duckdb.connect()
-    con.execute(f"CREATE VIEW retail_raw AS SELECT * FROM '{data_dir}/sf0.01/retail_raw.parquet'")
+    for table in ("retail_raw", "retail_feed", "retail_export_files"):
+        con.execute(f"CREATE VIEW {table} AS SELECT * FROM '{data_dir}/sf0.01/{table}.parquet'")
     return con
 
 
