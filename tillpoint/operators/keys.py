@@ -24,12 +24,11 @@ DEFAULT_BLOCK_WIDTH = 1 << 20
 
 
 def dense_keys_by_first_seen(df: DataFrame, keys: Sequence[str], order_col: str, key_name: str,
-                             *, null_safe: bool = True, measures: Sequence[Column] = (),
+                             *, measures: Sequence[Column] = (),
                              block_width: int = DEFAULT_BLOCK_WIDTH) -> DataFrame:
     """One row per distinct ``keys`` combination with ``key_name`` = 1..n by the combination's
     smallest ``order_col`` (a non-negative integer position), plus any aggregate ``measures``
     computed in the same grouped pass.  NULL is a value of its own in the grouping."""
-    del null_safe  # grouping always treats NULL as one value
     first = "__first"
     grouped = df.groupBy(*keys).agg(F.min(order_col).alias(first), *measures)
     return number_by_position(grouped, first, key_name, block_width=block_width).drop(first)
