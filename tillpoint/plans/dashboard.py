@@ -8,6 +8,7 @@ shared tables are planned together.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -80,17 +81,24 @@ def raw_profile_report(spark: SparkSession, raw: DataFrame, order_col: str) -> D
 
     head = profiling.profile_head(raw, order_col, 5)
     head_cols = [c for c in raw.columns if c != order_col]
+    # The schema, value-count and numeric profiles compute their statistics when built;
+    # they are independent jobs, so they are submitted concurrently.
+    with ThreadPoolExecutor(max_workers=3) as pool:
+        schema_f = pool.submit(profiling.profile_schema, spark, raw, ex)
+        counts_f = pool.submit(profiling.profile_value_counts, raw, ex, 20)
+        numeric_f = pool.submit(profiling.profile_numeric, spark, raw, ex)
+        schema, counts, numeric = schema_f.result(), counts_f.result(), numeric_f.result()
+    nulls = (schema.select("column", (F.col("rows") - F.col("non_null")).alias("nulls"))
+                   .where(F.col("nulls") > 0))
     parts = [
         as_text(head.withColumn("row", F.col(order_col).cast("string")), "head", "row", head_cols),
-        as_text(profiling.profile_schema(spark, raw, ex), "schema", "column",
-                ["position", "type", "non_null", "rows"]),
-        as_text(profiling.profile_nulls(spark, raw, ex), "nulls", "column", ["nulls"]),
+        as_text(schema, "schema", "column", ["position", "type", "non_null", "rows"]),
+        as_text(nulls, "nulls", "column", ["nulls"]),
         as_text(profiling.profile_duplicates(raw, ex), "duplicates", None, ["duplicates"]),
         as_text(profiling.profile_cardinality(raw, ex), "cardinality", "column", ["n_distinct"]),
-        as_text(profiling.profile_value_counts(raw, ex, 20)
-                .withColumn("metric_value", F.coalesce(F.col("value"), F.lit("(null)"))),
+        as_text(counts.withColumn("metric_value", F.coalesce(F.col("value"), F.lit("(null)"))),
                 "value_counts", "column", ["metric_value", "n"]),
-        as_text(profiling.profile_numeric(spark, raw, ex), "numeric", "column",
+        as_text(numeric, "numeric", "column",
                 ["count", "mean", "std", "min", "p25", "p50", "p75", "max"]),
     ]
     return reduce(DataFrame.unionByName, parts)
