@@ -263,15 +263,21 @@ def daily_revenue_moving_average(f: DataFrame, days: int = 7) -> DataFrame:
 def first_vs_repeat_revenue(f: DataFrame, c: DataFrame) -> DataFrame:
     """Monthly revenue and orders split between first purchases (the transaction date equals
     the customer's first purchase date) and repeat purchases."""
-    rows = f.join(c.select("customer_id", "first_purchase_date"), "customer_id")
+    # One row per (customer, purchase instant) before the join: bounded by the calendar per
+    # customer, and combined on the map side for a customer with very many rows.
+    per_instant = (f.groupBy("customer_id", "transaction_date")
+                    .agg(F.sum("total_amount").alias("revenue"), F.count(F.lit(1)).alias("n")))
+    rows = per_instant.join(c.select("customer_id", "first_purchase_date"), "customer_id")
     is_first = F.col("transaction_date") == F.col("first_purchase_date")
     return (rows.groupBy(_month().alias("month"))
-                .agg(F.sum(F.when(is_first, F.col("total_amount")).otherwise(0.0))
+                .agg(F.sum(F.when(is_first, F.col("revenue")).otherwise(0.0))
                      .alias("first_revenue"),
-                     F.sum(F.when(~is_first, F.col("total_amount")).otherwise(0.0))
+                     F.sum(F.when(~is_first, F.col("revenue")).otherwise(0.0))
                      .alias("repeat_revenue"),
-                     F.count_if(is_first).alias("first_orders"),
-                     F.count_if(~is_first).alias("repeat_orders"),
+                     F.sum(F.when(is_first, F.col("n")).otherwise(0)).cast("long")
+                     .alias("first_orders"),
+                     F.sum(F.when(~is_first, F.col("n")).otherwise(0)).cast("long")
+                     .alias("repeat_orders"),
                      F.count_distinct(F.when(is_first, F.col("customer_id")))
                      .alias("new_customers")))
 

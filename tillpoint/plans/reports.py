@@ -94,10 +94,13 @@ def income_vs_spend(c: DataFrame, n: int = 1000) -> DataFrame:
 
 
 def revenue_by_gender(f: DataFrame, c: DataFrame) -> DataFrame:
-    """Revenue by the gender recorded on the customer dimension."""
-    return (f.join(c.select("customer_id", "customer_gender"), "customer_id")
-             .groupBy("customer_gender")
-             .agg(F.sum("total_amount").alias("revenue")))
+    """Revenue by the gender recorded on the customer dimension.  The fact is first reduced to
+    one row per customer (combined on the map side, so a customer with a huge share of the rows
+    is not a skewed join key), then joined to the customers."""
+    per_customer = f.groupBy("customer_id").agg(F.sum("total_amount").alias("revenue"))
+    return (per_customer.join(c.select("customer_id", "customer_gender"), "customer_id")
+                        .groupBy("customer_gender")
+                        .agg(F.sum("revenue").alias("revenue")))
 
 
 def operations_kpis(f: DataFrame) -> DataFrame:
