@@ -20,7 +20,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillpoint.schema import PUBLISH_ORDER
+from tillpoint.schema import PUBLISH_ORDER, STAR_TABLES
 
 COMMITS = "_commits"
 
@@ -63,12 +63,25 @@ def publish_star(spark: SparkSession, tables: dict[str, DataFrame], target: str,
     return root
 
 
+_OPENED: dict[tuple[str, str], dict[str, DataFrame]] = {}
+
+
 def read_published(spark: SparkSession, target: str) -> dict[str, DataFrame]:
-    """The five tables of the current version."""
+    """The five tables of the current version, read with their declared schemas.  A committed
+    version never changes, so the opened tables are kept per session and version."""
     root = current_version(spark, target)
     if root is None:
         raise FileNotFoundError(f"no published warehouse under {target}")
-    return {name: spark.read.parquet(f"{root}/{name}") for name in PUBLISH_ORDER}
+    key = (spark.sparkContext.applicationId, root)
+    if key not in _OPENED:
+        _OPENED[key] = {name: spark.read.schema(table_schema(name)).parquet(f"{root}/{name}")
+                        for name in PUBLISH_ORDER}
+    return dict(_OPENED[key])
+
+
+def table_schema(name: str) -> str:
+    """DDL schema of a published table."""
+    return ", ".join(f"`{c}` {t}" for c, t in STAR_TABLES[name])
 
 
 def publish_jdbc(tables: dict[str, DataFrame], url: str, properties: dict[str, str] | None = None,
