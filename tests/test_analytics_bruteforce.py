@@ -103,3 +103,11 @@ def test_daily_moving_average(star, fact_pd):
     avg = rev.rolling(7, min_periods=1).mean()
     assert list(got["day"]) == list(days)
     assert np.allclose(got["revenue"], rev.values) and np.allclose(got["avg_7d"], avg.values)
+
+
+def test_segment_history_with_tiny_chunks(spark, data_dir):
+    folder = f"{data_dir}/sf0.001"
+    clean = jobs.clean_from_folder(spark, folder)
+    whole = {tuple(r) for r in quality.customer_segment_history(clean).collect()}
+    chunked = {tuple(r) for r in quality.customer_segment_history(clean, chunk_rows=3).collect()}
+    assert whole == chunked

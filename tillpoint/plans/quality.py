@@ -69,37 +69,40 @@ def customer_attribute_conflicts(clean: DataFrame) -> DataFrame:
     return out.where(any_conflict)
 
 
-def customer_segment_history(clean: DataFrame) -> DataFrame:
+def customer_segment_history(clean: DataFrame, chunk_rows: int = 1 << 20) -> DataFrame:
     """Each customer's segment as versions: maximal runs of equal segment in (Date_Key,
     record_no) order, with validity from the run's first date to the next run's first date.
 
-    Windows run per (customer, day) and per customer over its days, so one customer with very
-    many rows is split by day instead of being ordered in one task."""
+    Rows are ordered within chunks -- one per (customer, day, block of ``chunk_rows`` record
+    numbers) -- and chunks are stitched in order per customer, so a customer with very many
+    rows is split into bounded windows instead of being ordered in one task."""
     rows = clean.select(F.col("Customer_ID").alias("customer_id"),
                         F.col("Date_Key").alias("d"), F.col("record_no").alias("rn"),
                         F.col("Customer_Segment").alias("seg"))
-    in_day = Window.partitionBy("customer_id", "d").orderBy("rn")
-    rows = rows.withColumn("prev_in_day", F.lag("seg").over(in_day)) \
-               .withColumn("pos_in_day", F.row_number().over(in_day))
-    days = (rows.groupBy("customer_id", "d")
-                .agg(F.max_by("seg", "rn").alias("last_seg")))
-    over_days = Window.partitionBy("customer_id").orderBy("d")
-    days = days.withColumn("prev_day_last", F.lag("last_seg").over(over_days)).drop("last_seg")
-    rows = rows.join(days, ["customer_id", "d"])
+    rows = rows.withColumn("b", F.floor(F.col("rn") / F.lit(chunk_rows)).cast("long"))
+    in_chunk = Window.partitionBy("customer_id", "d", "b").orderBy("rn")
+    rows = rows.withColumn("prev_in_chunk", F.lag("seg").over(in_chunk)) \
+               .withColumn("pos_in_chunk", F.row_number().over(in_chunk))
+    chunks = (rows.groupBy("customer_id", "d", "b")
+                  .agg(F.max_by("seg", "rn").alias("last_seg")))
+    over_chunks = Window.partitionBy("customer_id").orderBy("d", "b")
+    chunks = chunks.withColumn("prev_chunk_last", F.lag("last_seg").over(over_chunks)) \
+                   .drop("last_seg")
+    rows = rows.join(chunks, ["customer_id", "d", "b"])
     starts = rows.where(
-        F.when(F.col("pos_in_day") == 1, ~F.col("seg").eqNullSafe(F.col("prev_day_last")))
-         .otherwise(~F.col("seg").eqNullSafe(F.col("prev_in_day"))))
-    starts = starts.select("customer_id", "d", "rn", "seg")
-    per_day = (starts.groupBy("customer_id", "d").agg(F.count(F.lit(1)).alias("k")))
-    per_day = (per_day
-               .withColumn("offset", F.coalesce(F.sum("k").over(
-                   over_days.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-               .withColumn("next_day", F.lead("d").over(over_days)))
-    starts = starts.join(per_day, ["customer_id", "d"])
-    w = Window.partitionBy("customer_id", "d").orderBy("rn")
+        F.when(F.col("pos_in_chunk") == 1, ~F.col("seg").eqNullSafe(F.col("prev_chunk_last")))
+         .otherwise(~F.col("seg").eqNullSafe(F.col("prev_in_chunk"))))
+    starts = starts.select("customer_id", "d", "b", "rn", "seg")
+    per_chunk = (starts.groupBy("customer_id", "d", "b").agg(F.count(F.lit(1)).alias("k")))
+    per_chunk = (per_chunk
+                 .withColumn("offset", F.coalesce(F.sum("k").over(
+                     over_chunks.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+                 .withColumn("next_chunk_day", F.lead("d").over(over_chunks)))
+    starts = starts.join(per_chunk, ["customer_id", "d", "b"])
+    w = Window.partitionBy("customer_id", "d", "b").orderBy("rn")
     starts = (starts.withColumn("version", (F.col("offset") + F.row_number().over(w)).cast("int"))
-                    .withColumn("next_in_day", F.lead("d").over(w)))
-    valid_to = F.coalesce(F.col("next_in_day"), F.col("next_day"))
+                    .withColumn("next_in_chunk", F.lead("d").over(w)))
+    valid_to = F.coalesce(F.col("next_in_chunk"), F.col("next_chunk_day"))
     return starts.select("customer_id", "version", F.col("seg").alias("customer_segment"),
                          F.col("d").alias("valid_from"), valid_to.alias("valid_to"),
                          valid_to.isNull().alias("is_current"))
