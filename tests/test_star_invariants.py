@@ -35,3 +35,16 @@ def test_segment_history_versions(spark, folder):
     assert h.where("is_current").count() == c.count()
     bad = h.where(F.col("valid_to").isNotNull() & (F.col("valid_to") < F.col("valid_from")))
     assert bad.count() == 0
+
+
+def test_sql_over_registered_views(spark, folder):
+    from tillpoint.plans import reports
+    from tillpoint.plans.load import ensure_warehouse
+    from tillpoint.sources.warehouse import register_views
+    names = register_views(spark, ensure_warehouse(spark, folder), prefix="wh_")
+    assert sorted(names) == sorted("wh_" + n for n in (
+        "dim_customers", "dim_products", "dim_geography", "dim_logistics", "fact_transactions"))
+    by_sql = spark.sql("SELECT sum(total_amount) AS r, count(*) AS n FROM wh_fact_transactions").first()
+    kpi = reports.executive_kpis(jobs.star_from_folder(spark, folder).fact).first()
+    assert by_sql["n"] == kpi["total_tx"]
+    assert abs(by_sql["r"] - kpi["total_revenue"]) <= 1e-6 * abs(kpi["total_revenue"])

@@ -104,3 +104,13 @@ def ingest_counts(typed: DataFrame) -> DataFrame:
     """Good and bad record counts per file."""
     return typed.groupBy("file_name").agg(F.count_if(F.col("reason").isNull()).alias("good"),
                                           F.count_if(F.col("reason").isNotNull()).alias("bad"))
+
+
+def read_export_folder(spark, path: str) -> tuple[DataFrame, DataFrame]:
+    """Parse every CSV export file under ``path`` (any depth): (good records, quarantine).
+    Each file is read whole as one row, so a record may span lines; file_name is the path."""
+    files = (spark.read.option("recursiveFileLookup", "true")
+             .text(path, wholetext=True)
+             .select(F.col("_metadata.file_path").alias("file_name"),
+                     F.col("value").alias("content")))
+    return ingest_export_files(files)

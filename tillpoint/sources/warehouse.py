@@ -135,3 +135,13 @@ def shared_folder(spark: SparkSession, name: str) -> str:
                                "spark.tillpoint.warehouse.dir")
         base = f"{base.rstrip('/')}/tillpoint"
     return f"{base.rstrip('/')}/{name}"
+
+
+def register_views(spark: SparkSession, target: str, prefix: str = "") -> list[str]:
+    """Register the current version's five tables as temporary views (named as the tables,
+    with an optional prefix), so reports can also be written in SQL with ``spark.sql``."""
+    names = []
+    for name, df in read_published(spark, target).items():
+        df.createOrReplaceTempView(prefix + name)
+        names.append(prefix + name)
+    return names
