@@ -111,3 +111,18 @@ def test_segment_history_with_tiny_chunks(spark, data_dir):
     whole = {tuple(r) for r in quality.customer_segment_history(clean).collect()}
     chunked = {tuple(r) for r in quality.customer_segment_history(clean, chunk_rows=3).collect()}
     assert whole == chunked
+
+
+def test_household_revenue(spark, data_dir, cust_pd):
+    from tillpoint.plans import identity
+    folder = f"{data_dir}/sf0.001"
+    clusters = identity.customer_identity_clusters(jobs.read_retail_raw(spark, folder)).toPandas()
+    got = {r["cluster_id"]: (r["customers"], r["lifetime_revenue"], r["lifetime_transactions"])
+           for r in jobs.household_revenue_job(spark, folder).collect()}
+    m = clusters.merge(cust_pd, on="customer_id")
+    g = m.groupby("cluster_id").agg(n=("customer_id", "size"), rev=("lifetime_revenue", "sum"),
+                                    tx=("lifetime_transactions", "sum"))
+    want = {cid: (int(r.n), r.rev, int(r.tx)) for cid, r in g.iterrows() if r.n >= 2}
+    assert set(got) == set(want)
+    for cid, (n, rev, tx) in want.items():
+        assert got[cid][0] == n and got[cid][2] == tx and _close(got[cid][1], rev)

@@ -48,3 +48,16 @@ def brand_spelling_groups(raw: DataFrame, column: str = "Product_Brand", k: int
                    .where(F.col("values") >= 2)
                    .select(F.col("value").alias("brand_value"),
                            F.col("best.value").alias("canonical"), "n"))
+
+
+def household_revenue(clusters: DataFrame, customers: DataFrame) -> DataFrame:
+    """Lifetime revenue and transactions per resolved household (cluster of customer numbers
+    sharing an e-mail or phone), for households of two or more customers in the dimension."""
+    joined = clusters.select("customer_id", "cluster_id").join(
+        customers.select("customer_id", "lifetime_revenue", "lifetime_transactions"),
+        "customer_id")
+    return (joined.groupBy("cluster_id")
+                  .agg(F.count(F.lit(1)).alias("customers"),
+                       F.sum("lifetime_revenue").alias("lifetime_revenue"),
+                       F.sum("lifetime_transactions").alias("lifetime_transactions"))
+                  .where(F.col("customers") >= 2))

@@ -363,3 +363,8 @@ def dashboard_refresh_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def raw_profile_report_job(spark: SparkSession, folder: str) -> DataFrame:
     return dashboard.raw_profile_report(spark, read_retail_raw(spark, folder), ORDER_COLUMN)
+
+
+def household_revenue_job(spark: SparkSession, folder: str) -> DataFrame:
+    clusters = identity.customer_identity_clusters(read_retail_raw(spark, folder))
+    return identity.household_revenue(clusters, star_from_folder(spark, folder).customers)
