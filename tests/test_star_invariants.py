@@ -48,3 +48,25 @@ def test_sql_over_registered_views(spark, folder):
     kpi = reports.executive_kpis(jobs.star_from_folder(spark, folder).fact).first()
     assert by_sql["n"] == kpi["total_tx"]
     assert abs(by_sql["r"] - kpi["total_revenue"]) <= 1e-6 * abs(kpi["total_revenue"])
+
+
+def test_failing_check_keeps_previous_version(spark, folder, scratch, monkeypatch):
+    import os
+    import tempfile
+
+    from tillpoint.plans import load
+    from tillpoint.plans.quality import CHECK_SCHEMA, ConsistencyError
+    from tillpoint.sources import warehouse
+    from tillpoint.sources.tables import read_retail_raw
+
+    target = tempfile.mkdtemp(prefix="wh-", dir=scratch)
+    first, _ = load.load_warehouse(spark, read_retail_raw(spark, folder), target)
+    assert warehouse.current_version(spark, target) == first
+
+    def failing(spark_, clean, tables):
+        return spark_.createDataFrame([("fact_rows", 1.0, 2.0, False)], CHECK_SCHEMA)
+    monkeypatch.setattr(load, "consistency_checks", failing)
+    with pytest.raises(ConsistencyError):
+        load.load_warehouse(spark, read_retail_raw(spark, folder), target)
+    assert warehouse.current_version(spark, target) == first
+    assert os.path.isdir(first)

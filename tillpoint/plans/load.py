@@ -9,7 +9,8 @@ the deduplication or the dimension aggregates of another):
 3. the four dimensions are built from the staging table and written (independent jobs, run
    concurrently);
 4. the fact is built from the staging table and the written dimensions, and written;
-5. the new version is committed (``sources.warehouse``), which replaces the previous one.
+5. the consistency checks run against the written tables; only if all pass is the new
+   version committed (``sources.warehouse``), which replaces the previous one.
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from tillpoint.plans.clean import apply_stats, compute_stats, prepare
+from tillpoint.plans.quality import consistency_checks, require_consistent
 from tillpoint.plans.star import (
     StarSchema,
     dim_customers,
@@ -50,9 +52,12 @@ def _data_columns(df: DataFrame) -> int:
 
 
 def load_warehouse(spark: SparkSession, raw: DataFrame, target: str,
-                   *, run_id: str | None = None) -> tuple[str, list[tuple[str, int, int]]]:
+                   *, run_id: str | None = None, verify: bool = True
+                   ) -> tuple[str, list[tuple[str, int, int]]]:
     """Run the whole load from ``raw`` (record_no + 30 data columns, NaN as NULL) into
-    ``target``.  Returns the committed version folder and (stage, rows, columns) sizes."""
+    ``target``.  With ``verify`` the consistency checks run before the commit and a failing
+    check fails the load (``plans.quality.ConsistencyError``), leaving the previous version
+    current.  Returns the committed version folder and (stage, rows, columns) sizes."""
     stamp = f"{int(time.time() * 1000):015d}-{run_id or uuid.uuid4().hex[:12]}"
     root = f"{target.rstrip('/')}/v={stamp}"
     staging = f"{target.rstrip('/')}/{STAGING}/{stamp}/{CLEAN_TABLE}"
@@ -77,6 +82,10 @@ def load_warehouse(spark: SparkSession, raw: DataFrame, target: str,
     fact = fact_transactions(clean, dims["dim_geography"], dims["dim_logistics"],
                              dims["dim_products"])
     fact.write.mode("errorifexists").parquet(f"{root}/fact_transactions")
+    if verify:
+        # the version is committed only when the published tables agree with the clean rows
+        written = {n: spark.read.parquet(f"{root}/{n}") for n in PUBLISH_ORDER}
+        require_consistent(consistency_checks(spark, clean, written))
     wh._touch(spark, f"{target.rstrip('/')}/{wh.COMMITS}/{stamp}")
 
     sizes = [("extract", raw.count(), len(DATA_COLUMNS)), ("clean", clean.count(),
