@@ -122,14 +122,27 @@ def consistency_checks(spark: SparkSession, clean: DataFrame, tables: dict[str,
     fact = tables["fact_transactions"]
     dims = {"product_id": tables["dim_products"], "location_id": tables["dim_geography"],
             "logistics_id": tables["dim_logistics"], "customer_id": tables["dim_customers"]}
-    keyed = fact
-    missing = F.lit(False)
+    fact_stats = fact.agg(F.count(F.lit(1)).alias("rows"),
+                          F.sum("total_amount").alias("revenue")).first()
+    # Orphans are looked for among the fact's distinct keys (reduced on the map side), not by
+    # joining every fact row to every dimension; rows are counted only if an orphan key exists.
+    orphan_keys = None
     for key, dim in dims.items():
-        flag = f"__has_{key}"
-        keyed = keyed.join(dim.select(key).distinct().withColumn(flag, F.lit(True)), key, "left")
-        missing = missing | F.col(flag).isNull()
-    fact_stats = keyed.agg(F.count(F.lit(1)).alias("rows"), F.count_if(missing).alias("orphans"),
-                           F.sum("total_amount").alias("revenue")).first()
+        missing = (fact.select(F.col(key).alias("k")).distinct()
+                       .join(dim.select(F.col(key).alias("k")), "k", "left_anti")
+                       .select(F.lit(key).alias("key"), "k"))
+        orphan_keys = missing if orphan_keys is None else orphan_keys.unionByName(missing)
+    found = orphan_keys.count()
+    orphans = 0
+    if found:
+        keyed = fact
+        flag_any = F.lit(False)
+        for key, dim in dims.items():
+            flag = f"__has_{key}"
+            keyed = keyed.join(dim.select(key).distinct().withColumn(flag, F.lit(True)), key,
+                               "left")
+            flag_any = flag_any | F.col(flag).isNull()
+        orphans = keyed.where(flag_any).count()
     clean_rows = clean.count()
     prod = tables["dim_products"].agg(F.max("product_id"), F.count(F.lit(1)),
                                       F.sum("total_revenue")).first()
@@ -146,7 +159,7 @@ def consistency_checks(spark: SparkSession, clean: DataFrame, tables: dict[str,
 
     rows = [
         check("fact_rows", fact_stats["rows"], clean_rows),
-        check("orphan_keys", fact_stats["orphans"], 0),
+        check("orphan_keys", orphans, 0),
         check("dense_product_ids", prod[0] or 0, prod[1]),
         check("dense_location_ids", geo[0] or 0, geo[1]),
         check("dense_logistics_ids", log[0] or 0, log[1]),
