@@ -13,6 +13,7 @@ from tillpoint.llm.hamming import nearest_codes, sign_codes
 from tillpoint.llm.languages import identify, learn
 from tillpoint.llm.mixing import mix_sources
 from tillpoint.llm.near_duplicates import near_duplicates
+from tillpoint.llm.repeats import remove_repeats
 from tillpoint.llm.secrets import KINDS, scan_secrets, span_list
 from tillpoint.sources.tables import read_table
 
@@ -22,6 +23,11 @@ def fold(key: str, folds: int) -> Column:
     return F.pmod(F.crc32(F.col(key).cast("string").cast("binary")), F.lit(folds))
 
 
+def document_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without the passages that earlier ones have."""
+    return remove_repeats(read_table(spark, folder, "documents"))
+
+
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Language of every document, learned from three quarters of the labelled ones."""
     docs = read_table(spark, folder, "documents").withColumn("held_out", fold("doc_id", 4) == 2)

@@ -36,7 +36,8 @@ def seeds(n: int, start: int) -> np.ndarray:
 
 _BASE = 0x9E6C63D0876A9A47  # odd, so it has an inverse modulo 2**64
 _BASE_INVERSE = pow(_BASE, -1, 1 << 64)
-_BYTE_VALUES = seeds(256, 1000)
+EXACT_BYTES = seeds(256, 1000)
+_BYTE_VALUES = EXACT_BYTES.copy()
 _BYTE_VALUES[65:91] = _BYTE_VALUES[97:123]
 _powers: dict[int, np.ndarray] = {}
 
@@ -87,12 +88,14 @@ def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
     return starts, ends, np.searchsorted(starts, offsets, "left")
 
 
-def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """64-bit hash of each byte span, the same wherever it stands, with A-Z lower-cased."""
+def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray,
+               values: np.ndarray = _BYTE_VALUES) -> np.ndarray:
+    """64-bit hash of each byte span, the same wherever it stands; A-Z count as a-z unless
+    ``values`` is ``EXACT_BYTES``."""
     n = len(data)
     total = np.empty(n + 1, _U)
     total[0] = 0
-    np.cumsum(_BYTE_VALUES[data] * _power_table(_BASE, n + 1)[:n], out=total[1:])
+    np.cumsum(values[data] * _power_table(_BASE, n + 1)[:n], out=total[1:])
     span = (total[ends] - total[starts]) * _power_table(_BASE_INVERSE, n + 1)[starts]
     return mix(span + (ends - starts).astype(_U))
 
