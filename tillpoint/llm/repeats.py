@@ -15,7 +15,8 @@ One suffix array over a whole corpus would not fit anywhere, so it is built in s
    so a passage costs one run for each block, however many documents have it.
 3. Each shard sorts its suffixes and returns what to remove.
 
-Strings are compared byte by byte; hashes only decide what meets.  A null text counts as empty.
+Whole copies of an earlier text are told by their SHA-256 beforehand: all of such a text goes, and
+it takes no part in the rest.  Other strings are compared byte by byte.  A null text counts as empty.
 Documents shorter than ``LENGTH`` stay whole.  Rows without an id are neither removed from nor
 compared with; rows that repeat an id are not compared with each other.
 """
@@ -31,11 +32,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from tillpoint.llm.words import EXACT_BYTES, hash_spans, text_slices
+from tillpoint.llm.words import EXACT_BYTES, hash_spans, mix, text_slices
 
 LENGTH, ANCHOR = 50, 20
 BLOCK_BYTES, SLICE_BYTES = 16_000_000, 1 << 19
-_RANGE = "block long, doc_id long, digest long, start long, stop long"
+_RANGE = "block long, row int, start int, stop int"
 
 
 def _runs(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -58,11 +59,18 @@ def _runs(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return first, sizes, low[first], text[first]
 
 
-def _names(block: pa.Table) -> pa.Table:
+def _numbered(block: pa.Table) -> pa.Table:
+    """The block's documents in a fixed order, so that a row number names one."""
+    block = block.sort_by([("doc_id", "ascending"), ("digest", "ascending")])
+    return block.append_column("row", pa.array(np.arange(len(block), dtype=np.int32)))
+
+
+def _names(block: pa.Table, copies: pa.Table) -> pa.Table:
     """Distinct names of a block, and whether several of its documents have them."""
     names, owners = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
-    ids = block["doc_id"].to_numpy()
-    for first, data, offsets in text_slices(block["text"].combine_chunks(), SLICE_BYTES):
+    rest = block.filter(pc.invert(pc.is_in(block["digest"], copies["digest"].combine_chunks())))
+    ids = rest["doc_id"].to_numpy()
+    for first, data, offsets in text_slices(_column(rest, "text"), SLICE_BYTES):
         _, _, name, text = _runs(data, offsets)
         names.append(name)
         owners.append(ids[first + text])
@@ -75,13 +83,21 @@ def _names(block: pa.Table) -> pa.Table:
                      "name": names[first].view(np.int64), "several": several})
 
 
-def _send(block: pa.Table, shared: pa.Table) -> pa.Table:
+def _column(table: pa.Table, name: str) -> pa.Array:
+    return pa.concat_arrays(table[name].chunks) if len(table) else pa.array([], table[name].type)
+
+
+def _send(block: pa.Table, shared: pa.Table, shards: int) -> pa.Table:
     """Runs with shared names: each distinct one as text for its first document; for the others,
-    which copy that one, what to remove (``text`` is null)."""
-    wanted = np.sort(shared["name"].to_numpy().view(np.uint64))
-    ids, digests = block["doc_id"].to_numpy(), block["digest"].to_numpy()
+    which copy that one, and for whole copies, what to remove (``text`` is null)."""
+    here = block["block"][0].as_py()
+    block = _numbered(block)
+    is_copy = pc.is_in(block["digest"], _column(shared, "digest").drop_null())
+    copies, block = block.filter(is_copy), block.filter(pc.invert(is_copy))
+    wanted = np.sort(_column(shared, "name").drop_null().to_numpy().view(np.uint64))
+    ids, numbers = block["doc_id"].to_numpy(), block["row"].to_numpy()
     found, whole, base = [], [np.zeros(0, np.uint8)], 0
-    for first, data, offsets in text_slices(block["text"].combine_chunks(), SLICE_BYTES):
+    for first, data, offsets in text_slices(_column(block, "text"), SLICE_BYTES):
         start, size, name, text = _runs(data, offsets)
         at = np.searchsorted(wanted, name)
         hit = wanted[np.minimum(at, len(wanted) - 1)] == name if len(wanted) else np.zeros(len(name), bool)
@@ -110,14 +126,30 @@ def _send(block: pa.Table, shared: pa.Table) -> pa.Table:
     first = np.flatnonzero(~joined)
     last = np.r_[first[1:], len(row)][:len(first)] - 1
     kept = order[first]
-    return pa.table({"block": pa.array(np.full(len(first), block["block"][0].as_py())), "doc_id": ids[row[first]],
-                     "digest": digests[row[first]], "start": place[first], "stop": stop[last],
-                     "name": name[kept], "text": texts.take(pa.array(kept))})
+    shard = (mix(name[kept].view(np.uint64)) % np.uint64(shards)).astype(np.int32)
+    runs = _table(here, numbers[row[first]], place[first], stop[last], shard, ids[row[first]], texts.take(pa.array(kept)))
+    sizes = pc.binary_length(copies["text"]).to_numpy()
+    spread = (copies["row"].to_numpy() % shards).astype(np.int32)
+    whole = _table(here, copies["row"].to_numpy(), np.zeros(len(copies)), sizes, spread, copies["doc_id"].to_numpy(),
+                   pa.nulls(len(copies), pa.binary()))
+    return pa.concat_tables([runs, whole])
+
+
+def _table(block: int, row: np.ndarray, start: np.ndarray, stop: np.ndarray, shard: np.ndarray,
+           doc_id: np.ndarray, text: pa.Array) -> pa.Table:
+    return pa.table({"block": np.full(len(row), block), "row": row.astype(np.int32), "start": start.astype(np.int32),
+                     "stop": stop.astype(np.int32), "shard": shard, "doc_id": doc_id, "text": text})
 
 
 def _later_copies(shard: pa.Table) -> pa.Table:
-    """Suffix order of the shard's strings; ranges of those that an earlier document has."""
-    texts = shard["text"].combine_chunks().cast(pa.large_binary())
+    """Suffix order of the shard's strings; ranges of those that an earlier document has, and the
+    ranges that were known before."""
+    columns = ["block", "row", "start", "stop"]
+    known = shard.filter(pc.is_null(shard["text"])).select(columns)
+    shard = shard.filter(pc.is_valid(shard["text"]))
+    if not len(shard):
+        return known
+    texts = _column(shard, "text").cast(pa.large_binary())
     offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset:texts.offset + len(texts) + 1]
     data = np.frombuffer(texts.buffers()[2], np.uint8)[offsets[0]:offsets[-1]]
     sizes = np.diff(offsets) - LENGTH + 1
@@ -144,21 +176,24 @@ def _later_copies(shard: pa.Table) -> pa.Table:
     ends = np.flatnonzero(copied & np.r_[~copied[1:] | (item[1:] != item[:-1]), True])
     owner = item[begins]
     start = shard["start"].to_numpy()[owner]
-    columns = {c: shard[c].to_numpy()[owner] for c in ("block", "doc_id", "digest")}
-    return pa.table(columns | {"start": start + shift[begins], "stop": start + shift[ends] + LENGTH})
+    found = pa.table({"block": shard["block"].to_numpy()[owner], "row": shard["row"].to_numpy()[owner],
+                      "start": (start + shift[begins]).astype(np.int32),
+                      "stop": (start + shift[ends] + LENGTH).astype(np.int32)})
+    return pa.concat_tables([known, found])
 
 
 def _cut(block: pa.Table, ranges: pa.Table) -> pa.Table:
     """What is left of each document of a block."""
-    by_text: dict[tuple[int, int], list[tuple[int, int]]] = {}
-    for doc, digest, a, b in zip(*(ranges[c].to_pylist() for c in ("doc_id", "digest", "start", "stop"))):
-        by_text.setdefault((doc, digest), []).append((a, b))
+    by_row: dict[int, list[tuple[int, int]]] = {}
+    for row, a, b in zip(*(ranges[c].to_pylist() for c in ("row", "start", "stop"))):
+        by_row.setdefault(row, []).append((a, b))
     out = []
-    for doc, digest, text in zip(block["doc_id"], block["digest"], block["text"]):
-        data = (text.as_py() or "").encode()
+    block = _numbered(block)
+    for row, (doc, text) in enumerate(zip(block["doc_id"], block["text"])):
+        data = text.as_py().encode()
         left, end, spans = hashlib.sha256(), 0, 0
         kept = 0
-        for a, b in sorted(by_text.get((doc.as_py(), digest.as_py()), ())):
+        for a, b in sorted(by_row.get(row, ())):
             if a > end or not spans:
                 left.update(data[end:a])
                 kept += a - end
@@ -177,19 +212,22 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     text = F.coalesce("text", F.lit(""))
     total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = total // BLOCK_BYTES + 1
-    rows = docs.where("doc_id is not null").select(
-        F.pmod(F.xxhash64("doc_id"), F.lit(blocks)).alias("block"), F.col("doc_id").cast("long").alias("doc_id"),
-        F.xxhash64(text).alias("digest"), text.alias("text"))
-    names = rows.groupBy("block").applyInArrow(_names, "block long, name long, several boolean")
+    named = docs.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id"), text.alias("text"))
+    block, digest = F.pmod(F.xxhash64("doc_id"), F.lit(blocks)).alias("block"), F.xxhash64("doc_id", "text").alias("digest")
+    rows = named.select(block, "doc_id", digest, "text")
+    long = named.where(F.octet_length("text") >= LENGTH).select(block, "doc_id", digest, F.unhex(F.sha2("text", 256)).alias("sha"))
+    copies = (long.join(long.groupBy("sha").agg(F.min("doc_id").alias("first")), "sha")
+                  .where("doc_id > first").select("block", "digest"))
+    names = rows.groupBy("block").cogroup(copies.groupBy("block")).applyInArrow(
+        _names, "block long, name long, several boolean")
     same = W.partitionBy("name")
     shared = (names.withColumn("shared", (F.count("*").over(same) > 1) | F.col("several"))
-                   .where("shared").select("block", "name"))
+                   .where("shared").select("block", "name", F.lit(None).cast("long").alias("digest")))
+    shared = shared.unionByName(copies.withColumn("name", F.lit(None).cast("long")))
+    shards = blocks * 4
     sent = rows.groupBy("block").cogroup(shared.groupBy("block")).applyInArrow(
-        _send, _RANGE + ", name long, text binary")
-    shard = F.pmod(F.xxhash64("name"), F.lit(blocks * 4))
-    copies = (sent.where("text is not null").withColumn("shard", shard).groupBy("shard")
-                  .applyInArrow(_later_copies, _RANGE))
-    ranges = copies.unionByName(sent.where("text is null").drop("name", "text"))
+        lambda texts, known: _send(texts, known, shards), _RANGE + ", shard int, doc_id long, text binary")
+    ranges = sent.groupBy("shard").applyInArrow(_later_copies, _RANGE)
     cut = rows.groupBy("block").cogroup(ranges.groupBy("block")).applyInArrow(
         _cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string")
     unnamed = docs.where("doc_id is null").select(
