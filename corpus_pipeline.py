@@ -25,7 +25,7 @@ CLEAR_LANGUAGE = 0.5
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep documents in a language that the labelled ones teach; text without letters, and text
     that no language explains better than all others together, goes."""
-    judged = identify(docs.withColumn("_text", F.col("text")), learn(docs), text="_text", keep=docs.columns)
+    judged = identify(docs, learn(docs))
     return judged.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= CLEAR_LANGUAGE)).select(docs.columns)
 
 

@@ -25,7 +25,7 @@ from pyspark.sql import types as T
 
 UNDETERMINED = "und"
 _WORD = re.compile(r"[^\W\d_]+")
-_CACHE_WORDS = 200_000
+_CACHE_NUMBERS = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -109,7 +109,8 @@ class _Scorer:
     def __init__(self, model: LanguageModel):
         self.model = model
         self.rows: dict[str, int] = {}
-        self.table = np.zeros((_CACHE_WORDS, len(model.languages)))
+        self.most = max(10_000, _CACHE_NUMBERS // max(len(model.languages), 1))
+        self.table = np.zeros((self.most, len(model.languages)))
 
     def row(self, word: str) -> int:
         """Index into ``table``; 0 for what holds no letter."""
@@ -138,9 +139,9 @@ class _Scorer:
         best, score, total, letters = UNDETERMINED, 0.0, 0.0, False
         words = list(counts)
         times = np.fromiter(counts.values(), float, len(words))
-        for a in range(0, len(words), _CACHE_WORDS // 2):
-            part = words[a:a + _CACHE_WORDS // 2]
-            if len(self.rows) + len(part) >= _CACHE_WORDS - 1:
+        for a in range(0, len(words), self.most // 2):
+            part = words[a:a + self.most // 2]
+            if len(self.rows) + len(part) >= self.most - 1:
                 self.rows.clear()
             get, new = self.rows.get, self.row
             at = np.fromiter((get(w) or new(w) for w in part), np.int64, len(part))
@@ -162,12 +163,13 @@ def identify(docs: DataFrame, model: LanguageModel, *, text: str = "text",
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         scorer = _Scorer(shared.value)
         for batch in batches:
-            found = [scorer.judge(x.as_py()) for x in batch.column(len(batch.schema) - 1)]
+            found = [scorer.judge(x.as_py()) for x in batch.column(place)]
             yield pa.RecordBatch.from_arrays(
-                [*batch.columns[:-1], pa.array([x[0] for x in found], pa.string()),
+                [*batch.columns[:len(kept)], pa.array([x[0] for x in found], pa.string()),
                  pa.array([x[1] for x in found], pa.float64())], [*kept, "lang_pred", "score"])
 
-    rows = docs.select(*kept, F.col(text).alias("_judged"))
-    schema = T.StructType([*rows.schema.fields[:-1], T.StructField("lang_pred", T.StringType()),
+    rows = docs.select(*kept, *([] if text in kept else [text]))
+    place = rows.columns.index(text)
+    schema = T.StructType([*rows.schema.fields[:len(kept)], T.StructField("lang_pred", T.StringType()),
                            T.StructField("score", T.DoubleType())])
     return rows.mapInArrow(judge, schema)
