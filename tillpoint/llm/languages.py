@@ -58,13 +58,7 @@ def learn(labelled: DataFrame, *, text: str = "text", lang: str = "lang", key: s
     sample = rows.where(F.pmod(F.xxhash64("k"), F.lit(1_000_000)) < share[F.col("l")])
     counted = (sample.select("l", "t").mapInArrow(_count_words, "l string, w string, n long")
                      .groupBy("l", "w").agg(F.sum("n").alias("n")))
-    padded = F.concat(F.lit("<"), F.col("w"), F.lit(">"))
-    pieces = [F.transform(F.sequence(F.lit(1), F.length(padded) - (n - 1)),
-                          lambda i, n=n: F.concat(F.lit(f"{n}:"), F.substring(padded, i, F.lit(n))))
-              for n in range(1, longest + 1)]
-    fits = [F.when(F.length(padded) >= n, piece).otherwise(F.array().cast("array<string>"))
-            for n, piece in enumerate(pieces, 1)]
-    parts = (counted.select("l", "n", F.explode(F.concat(*fits)).alias("w"))
+    parts = (counted.mapInArrow(lambda batches: _count_grams(batches, longest), "l string, w string, n long")
                     .groupBy("l", "w").agg(F.sum("n").alias("n")))
     known: dict[str, int] = {}
     tables = [_frequencies(part, languages, limit, known)
@@ -76,20 +70,15 @@ def _frequencies(counts: DataFrame, languages: tuple[str, ...], limit: int,
                  known: dict[str, int]) -> np.ndarray:
     """Log frequency of the ``limit`` most frequent entries in each language, with one added to
     each count; n-grams are compared with those of their own length."""
-    table = (counts.groupBy("w").agg(F.sum("n").alias("total"),
-                                     F.map_from_entries(F.collect_list(F.struct("l", "n"))).alias("by"))
-                   .where("total > 1").orderBy(F.desc("total"), "w").limit(limit).collect())
-    found = np.ones((len(table), len(languages)))
-    sums: dict[str, np.ndarray] = {}
-    at = {name: i for i, name in enumerate(languages)}
-    for i, row in enumerate(table):
-        known[row["w"]] = len(known)
-        for name, n in row["by"].items():
-            found[i, at[name]] += n
-        kind = row["w"][:2] if row["w"][1:2] == ":" else ""
-        sums[kind] = sums.get(kind, 0) + found[i]
-    totals = np.array([sums[r["w"][:2] if r["w"][1:2] == ":" else ""] for r in table])
-    return np.log(found / totals) if len(table) else found
+    each = [F.sum(F.when(F.col("l") == name, F.col("n")).otherwise(0)).alias(f"n{i}") for i, name in enumerate(languages)]
+    table = (counts.groupBy("w").agg(F.sum("n").alias("total"), *each)
+                   .where("total > 1").orderBy(F.desc("total"), "w").limit(limit).toArrow())
+    entries = table["w"].to_pylist()
+    found = np.stack([table[f"n{i}"].to_numpy() for i in range(len(languages))], axis=1) + 1.0
+    kinds = np.array([int(w[0]) if w[1:2] == ":" else 0 for w in entries], np.int64)
+    totals = np.stack([np.bincount(kinds, column, 10) for column in found.T], axis=1)
+    known.update(zip(entries, range(len(known), len(known) + len(entries))))
+    return np.log(found / totals[kinds])
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -97,42 +86,65 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: dict[str, Counter] = {}
         for name, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
             counts.setdefault(name, Counter()).update(_WORD.findall(text.lower()))
-        rows = [(name, w, n) for name, c in counts.items() for w, n in c.items()]
-        yield pa.RecordBatch.from_arrays(
-            [pa.array([r[i] for r in rows], kind)
-             for i, kind in enumerate((pa.string(), pa.string(), pa.int64()))], ["l", "w", "n"])
+        yield _counted(counts)
+
+
+def _count_grams(batches: Iterator[pa.RecordBatch], longest: int) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        counts: dict[str, Counter] = {}
+        for name, word, times in zip(*(c.to_pylist() for c in batch.columns)):
+            found, padded = counts.setdefault(name, Counter()), f"<{word}>"
+            for n in range(1, longest + 1):
+                for i in range(len(padded) - n + 1):
+                    found[f"{n}:{padded[i:i + n]}"] += times
+        yield _counted(counts)
+
+
+def _counted(counts: dict[str, Counter]) -> pa.RecordBatch:
+    names = [name for name, found in counts.items() for _ in found]
+    return pa.RecordBatch.from_arrays(
+        [pa.array(names, pa.string()), pa.array([w for found in counts.values() for w in found], pa.string()),
+         pa.array([n for found in counts.values() for n in found.values()], pa.int64())], ["l", "w", "n"])
 
 
 class _Scorer:
-    """Row of log frequencies for each word, remembered for the most recent words."""
+    """Log frequencies of each word, remembered until the memory for them is full."""
 
     def __init__(self, model: LanguageModel):
         self.model = model
+        self.known = np.concatenate([model.table, np.zeros((1, len(model.languages)))])
         self.rows: dict[str, int] = {}
         self.most = max(10_000, _CACHE_NUMBERS // max(len(model.languages), 1))
         self.table = np.zeros((self.most, len(model.languages)))
-
-    def row(self, word: str) -> int:
-        """Index into ``table``; 0 for what holds no letter."""
-        letters = word if word.isalpha() else "".join(c for c in word if c.isalpha())
-        if not letters:
-            return 0
-        at = len(self.rows) + 1
-        self.table[at] = self.evidence(letters)
-        self.rows[word] = at
-        return at
-
-    def evidence(self, word: str) -> np.ndarray:
-        known, table = self.model.known, self.model.table
+        self.used = 1
+
+    def add(self, words: list[str]) -> None:
+        """Give each new word its row of ``table``; row 0 is for what holds no letter."""
+        evidence, starts = [], []
+        for word in words:
+            letters = word if word.isalpha() else "".join(c for c in word if c.isalpha())
+            self.rows[word] = self.used + len(starts) if letters else 0
+            if letters:
+                starts.append(len(evidence))
+                evidence += self.evidence(letters)
+        if starts:
+            sizes = np.diff([*starts, len(evidence)])
+            rows = np.add.reduceat(self.known[evidence], starts) / sizes[:, None]
+            self.table[self.used:self.used + len(starts)] = rows
+            self.used += len(starts)
+
+    def evidence(self, word: str) -> list[int]:
+        """Rows of ``known`` whose mean speaks for the word."""
+        known = self.model.known
         if word in known:
-            return table[known[word]]
+            return [known[word]]
         padded = f"<{word}>"
         for n in range(min(self.model.longest, len(padded)), 0, -1):
             found = [known[g] for i in range(len(padded) - n + 1)
                      if (g := f"{n}:{padded[i:i + n]}") in known]
             if found:
-                return table[found].mean(axis=0)
-        return np.zeros(len(self.model.languages))
+                return found
+        return [len(self.known) - 1]
 
     def judge(self, text: str | None) -> tuple[str, float]:
         counts = Counter(_WORD.findall(text.lower())) if text else {}
@@ -141,10 +153,11 @@ class _Scorer:
         times = np.fromiter(counts.values(), float, len(words))
         for a in range(0, len(words), self.most // 2):
             part = words[a:a + self.most // 2]
-            if len(self.rows) + len(part) >= self.most - 1:
+            if self.used + len(part) >= self.most:
                 self.rows.clear()
-            get, new = self.rows.get, self.row
-            at = np.fromiter((get(w) or new(w) for w in part), np.int64, len(part))
+                self.used = 1
+            self.add([w for w in part if w not in self.rows])
+            at = np.fromiter(map(self.rows.__getitem__, part), np.int64, len(part))
             letters = letters or bool(at.any())
             total = total + times[a:a + len(part)] @ self.table[at]
         if letters and self.model.languages:
