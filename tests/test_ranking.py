@@ -15,3 +15,10 @@ def test_quantile_score_matches_ordinal_rank(spark):
         n = len(order)
         want = {r[0]: 1 + (5 * k) // n for k, r in enumerate(order)}
         assert got == want
+
+
+def test_scores_of_fewer_rows_than_scores(spark):
+    for n in range(1, 7):
+        df = spark.createDataFrame([(i, float(i)) for i in range(n)], "id long, m double")
+        got = df.select("id", quantile_score(df, "m", "id", 5).alias("s")).orderBy("id").collect()
+        assert [r["s"] for r in got] == [1 + 5 * k // n for k in range(n)]

@@ -29,8 +29,11 @@ def quantile_score(df: DataFrame, measure: str, id_col: str, buckets: int = 5,
     if n == 0:
         return F.lit(1)
     # 0-based rank of the first row of score s+1 is ceil(s n / K), for s = 1..K-1
-    starts = sorted({-(-s * n // buckets) for s in range(1, buckets)})
-    starts = [r for r in starts if r < n]
+    # (fewer rows than scores share boundaries; each still counts, so scores are skipped)
+    every = [r for s in range(1, buckets) if (r := -(-s * n // buckets)) < n]
+    starts = sorted(set(every))
+    if not starts:
+        return F.lit(1)
     values = order_statistics_at_ranks(keyed, {key: starts}, {key: n})
     # Among rows sharing a boundary value, the boundary row is found by its id: one more
     # selection over per-boundary columns that hold the id only on tied rows.
@@ -43,12 +46,12 @@ def quantile_score(df: DataFrame, measure: str, id_col: str, buckets: int = 5,
     wanted = {f"t{i}": [r - int(sizes[f"b{i}"])] for i, r in enumerate(starts)}
     ids = order_statistics_at_ranks(ties, wanted, {f"t{i}": int(sizes[f"t{i}"])
                                                    for i in range(len(starts))})
-    boundaries = [(values[(key, r)], ids[(f"t{i}", wanted[f"t{i}"][0])])
+    boundaries = [(values[(key, r)], ids[(f"t{i}", wanted[f"t{i}"][0])], every.count(r))
                   for i, r in enumerate(starts)]
     k = F.col(measure).cast("double") * F.lit(sign)
     idc = F.col(id_col).cast("double")
     score = F.lit(1)
-    for v, ident in boundaries:
+    for v, ident, steps in boundaries:
         at_or_after = (k > F.lit(v)) | ((k == F.lit(v)) & (idc >= F.lit(ident)))
-        score = score + at_or_after.cast("int")
+        score = score + at_or_after.cast("int") * steps
     return score

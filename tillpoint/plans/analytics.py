@@ -148,7 +148,7 @@ def brand_share_in_category(f: DataFrame, p: DataFrame, min_share_pct: float = 2
 
 def customers_never_delivered(f: DataFrame, c: DataFrame) -> DataFrame:
     """Customers with no delivered transaction."""
-    delivered = f.where(F.col("is_delivered") == 1).select("customer_id")
+    delivered = f.where(F.col("is_delivered") == 1).select("customer_id").distinct()
     return (c.join(delivered, "customer_id", "left_anti")
              .select("customer_id", "lifetime_transactions", "lifetime_revenue",
                      "last_purchase_date"))
@@ -185,11 +185,12 @@ def income_spend_correlation(c: DataFrame) -> DataFrame:
     for name, v in INCOME_LEVELS.items():
         cond = F.col("customer_income_level") == name
         level = F.when(cond, F.lit(float(v))) if level is None else level.when(cond, F.lit(float(v)))
-    rows = (c.select("customer_segment", level.alias("x"),
-                     F.col("lifetime_revenue").cast("double").alias("y"))
-             .where(F.col("x").isNotNull() & F.col("y").isNotNull()))
+    # a customer without either number is left out of the measures, not of the segments
+    spend = F.col("lifetime_revenue").cast("double")
+    rows = c.select("customer_segment", F.when(spend.isNotNull(), level).alias("x"),
+                    F.when(level.isNotNull(), spend).alias("y"))
     out = rows.rollup("customer_segment").agg(
-        F.count(F.lit(1)).alias("n"), F.corr("x", "y").alias("r"),
+        F.count("x").alias("n"), F.corr("x", "y").alias("r"),
         F.var_pop("x").alias("vx"), F.var_pop("y").alias("vy"))
     corr = F.when((F.col("n") >= 2) & (F.col("vx") > 0) & (F.col("vy") > 0)
                   & ~F.isnan(F.col("r")), F.col("r"))
@@ -234,7 +235,7 @@ def shipping_status_association(f: DataFrame, l: DataFrame) -> DataFrame:
               .withColumn("ct", F.sum("o").over(Window.partitionBy("order_status")))
               .withColumn("n", F.sum("o").over(everything)))
     out = t.agg(F.first("n").alias("n"),
-                F.sum(F.col("o") * F.col("o") / (F.col("rt") * F.col("ct"))).alias("s"),
+                F.sum((F.col("o") / F.col("rt")) * (F.col("o") / F.col("ct"))).alias("s"),
                 F.count_distinct("shipping_method").alias("r"),
                 F.count_distinct("order_status").alias("k"))
     chi = F.col("n") * (F.col("s") - F.lit(1.0))

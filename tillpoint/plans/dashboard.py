@@ -68,7 +68,8 @@ def dashboard_refresh(s: StarSchema) -> DataFrame:
 
 def raw_profile_report(spark: SparkSession, raw: DataFrame, order_col: str) -> DataFrame:
     """Head, schema, nulls, duplicates, cardinalities, value counts and numeric summary of a
-    raw table as one long table (section, column, metric, value as text)."""
+    raw table as one long table (section, column, metric, value as text).  In ``value_counts`` the
+    metric is the counted value, ``(null)`` for missing ones, and the value its count."""
     ex = [order_col]
 
     def as_text(df: DataFrame, section: str, col: str | None, metric_cols: list[str]) -> DataFrame:
@@ -96,8 +97,8 @@ def raw_profile_report(spark: SparkSession, raw: DataFrame, order_col: str) -> D
         as_text(nulls, "nulls", "column", ["nulls"]),
         as_text(profiling.profile_duplicates(raw, ex), "duplicates", None, ["duplicates"]),
         as_text(profiling.profile_cardinality(raw, ex), "cardinality", "column", ["n_distinct"]),
-        as_text(counts.withColumn("metric_value", F.coalesce(F.col("value"), F.lit("(null)"))),
-                "value_counts", "column", ["metric_value", "n"]),
+        counts.select(F.lit("value_counts").alias("section"), "column",
+                      F.coalesce("value", F.lit("(null)")).alias("metric"), F.col("n").cast("string").alias("value")),
         as_text(numeric, "numeric", "column",
                 ["count", "mean", "std", "min", "p25", "p50", "p75", "max"]),
     ]
