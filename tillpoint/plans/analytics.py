@@ -287,3 +287,24 @@ def approx_distinct_customers_by_month(f: DataFrame, rsd: float = 0.01) -> DataF
     """HyperLogLog++ estimate of distinct customers per month (relative error ``rsd``)."""
     return (f.groupBy(_month().alias("month"))
              .agg(F.approx_count_distinct("customer_id", rsd).alias("customers_est")))
+
+
+def products_bought_together(f: DataFrame) -> DataFrame:
+    """Every pair of products with common customers, and its lift over chance.
+
+    Purchases are reduced to distinct (customer, product) first, so even a customer with a large
+    share of all rows brings no more pairs than the catalogue has."""
+    bought = f.select("customer_id", "product_id").distinct()
+    buyers = bought.groupBy("product_id").agg(F.count("*").alias("n"))
+    everyone = f.agg(F.count_distinct("customer_id")).first()[0]
+    a = bought.select("customer_id", F.col("product_id").alias("product_a"))
+    b = bought.select("customer_id", F.col("product_id").alias("product_b"))
+    pairs = (a.join(b, "customer_id").where("product_a < product_b")
+              .groupBy("product_a", "product_b").agg(F.count("*").alias("customers_both")))
+    for side in "ab":
+        pairs = pairs.join(buyers.select(F.col("product_id").alias(f"product_{side}"),
+                                         F.col("n").alias(f"customers_{side}")), f"product_{side}")
+    lift = (F.col("customers_both") * F.lit(float(everyone))
+            / (F.col("customers_a").cast("double") * F.col("customers_b")))
+    return pairs.select("product_a", "product_b", "customers_a", "customers_b", "customers_both",
+                        lift.alias("lift"))

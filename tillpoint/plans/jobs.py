@@ -11,11 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillpoint.plans import analytics, dashboard, identity, ml, profiling, quality, reports
-from tillpoint.plans.load import etl_load_job, published_clean, published_star
+from tillpoint.plans.load import etl_load_job, load_from_csv, published_clean, published_star
 from tillpoint.plans.star import StarSchema
 from tillpoint.schema import DATA_COLUMNS, ORDER_COLUMN
 from tillpoint.sources import csv_export
-from tillpoint.sources.tables import read_retail_feed, read_retail_raw, read_table, spread_files
+from tillpoint.sources.tables import read_retail_feed, read_retail_raw, read_table, spread_files, table_path
+from tillpoint.sources.warehouse import input_fingerprint, shared_folder
 from tillpoint.streaming import feed
 
 
@@ -217,6 +218,10 @@ def first_vs_repeat_revenue_job(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.first_vs_repeat_revenue(s.fact, s.customers)
 
 
+def products_bought_together_job(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.products_bought_together(star_from_folder(spark, folder).fact)
+
+
 def approx_distinct_customers_by_month_job(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.approx_distinct_customers_by_month(star_from_folder(spark, folder).fact)
 
@@ -248,6 +253,14 @@ def retail_etl_load_job(spark: SparkSession, folder: str) -> DataFrame:
     return etl_load_job(spark, folder)
 
 
+def amount_total_mismatch_job(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.amount_total_mismatch(read_retail_raw(spark, folder))
+
+
+def month_label_disagreement_job(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.month_label_disagreement(read_retail_raw(spark, folder))
+
+
 # ---- profiling of the raw export ------------------------------------------------------------
 
 def _raw_profile_input(spark: SparkSession, folder: str) -> DataFrame:
@@ -305,6 +318,27 @@ def retail_csv_ingest_job(spark: SparkSession, folder: str) -> DataFrame:
     return csv_export.ingest_export_files(files)[0]
 
 
+def csv_warehouse_load_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Load a warehouse from the CSV export files; always a fresh load."""
+    files = spread_files(read_table(spark, folder, "retail_export_files"))
+    name = input_fingerprint(spark, [table_path(folder, "retail_export_files")])
+    return load_from_csv(spark, files, shared_folder(spark, f"csv-warehouse-{name}"))
+
+
+def export_drift_check_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The CSV export files compared with the raw export already held."""
+    new = retail_csv_ingest_job(spark, folder).select(*DATA_COLUMNS)
+    return profiling.export_drift(spark, read_retail_raw(spark, folder), new)
+
+
+def fulfilment_delays_job(spark: SparkSession, folder: str) -> DataFrame:
+    return feed.fulfilment_delays(read_retail_feed(spark, folder))
+
+
+def feed_late_reconciliation_job(spark: SparkSession, folder: str) -> DataFrame:
+    return feed.late_reconciliation(read_retail_feed(spark, folder))
+
+
 def feed_dedup_redeliveries_job(spark: SparkSession, folder: str) -> DataFrame:
     return feed.drop_redeliveries(read_retail_feed(spark, folder))
 

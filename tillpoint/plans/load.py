@@ -10,7 +10,8 @@ the deduplication or the dimension aggregates of another):
    concurrently);
 4. the fact is built from the staging table and the written dimensions, and written;
 5. the consistency checks run against the written tables; only if all pass is the new
-   version committed (``sources.warehouse``), which replaces the previous one.
+   version committed (``sources.warehouse``), which replaces the previous one: what the same
+   process published there before is removed, so results still reading it must be done.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ import uuid
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillpoint.plans.clean import apply_stats, compute_stats, prepare
@@ -33,6 +35,7 @@ from tillpoint.plans.star import (
     fact_transactions,
 )
 from tillpoint.schema import DATA_COLUMNS, ORDER_COLUMN, PUBLISH_ORDER
+from tillpoint.sources import csv_export
 from tillpoint.sources import warehouse as wh
 from tillpoint.sources.tables import read_retail_raw, table_path
 
@@ -51,6 +54,22 @@ def _data_columns(df: DataFrame) -> int:
     return len([c for c in df.columns if c != ORDER_COLUMN])
 
 
+_loaded: dict[str, str] = {}
+
+
+def _replace_earlier(spark: SparkSession, target: str, stamp: str) -> None:
+    """Remove the tables that this process published at ``target`` before, the fact first.  What
+    others have published there is theirs to remove."""
+    earlier = _loaded.get(target)
+    _loaded[target] = stamp
+    if earlier:
+        wh.discard(spark, f"{target}/{wh.COMMITS}/{earlier}")
+        for name in reversed(PUBLISH_ORDER):
+            wh.discard(spark, f"{target}/v={earlier}/{name}")
+        wh.discard(spark, f"{target}/v={earlier}")
+        wh.discard(spark, f"{target}/{STAGING}/{earlier}")
+
+
 def load_warehouse(spark: SparkSession, raw: DataFrame, target: str,
                    *, run_id: str | None = None, verify: bool = True
                    ) -> tuple[str, list[tuple[str, int, int]]]:
@@ -87,6 +106,8 @@ def load_warehouse(spark: SparkSession, raw: DataFrame, target: str,
         written = {n: spark.read.parquet(f"{root}/{n}") for n in PUBLISH_ORDER}
         require_consistent(consistency_checks(spark, clean, written))
     wh._touch(spark, f"{target.rstrip('/')}/{wh.COMMITS}/{stamp}")
+    wh.discard(spark, prepared_path)
+    _replace_earlier(spark, target.rstrip("/"), stamp)
 
     sizes = [("extract", raw.count(), len(DATA_COLUMNS)), ("clean", clean.count(),
                                                            _data_columns(clean))]
@@ -96,6 +117,38 @@ def load_warehouse(spark: SparkSession, raw: DataFrame, target: str,
     return root, sizes
 
 
+REVENUE_COLUMNS = {"clean": "Total_Amount", "dim_customers": "lifetime_revenue",
+                   "dim_products": "total_revenue", "fact_transactions": "total_amount"}
+
+
+def load_from_csv(spark: SparkSession, files: DataFrame, target: str) -> DataFrame:
+    """Load the warehouse at ``target`` from CSV export files (file_name, content).
+
+    Every file is parsed once.  Bad records go to ``<target>/quarantine/<load>`` with file,
+    position and reason; good ones, numbered by file name and position, are cleaned, modelled and
+    published like the typed export.  Returns (stage, rows, columns, revenue).  Without any file
+    the load fails and the published tables stay as they are."""
+    if files.isEmpty():
+        raise FileNotFoundError("no export file to load")
+    run = uuid.uuid4().hex[:12]
+    work = f"{target.rstrip('/')}/{STAGING}/csv-{run}"
+    csv_export.typed_records(files).write.parquet(f"{work}/parsed")
+    parsed = spark.read.parquet(f"{work}/parsed")
+    bad = parsed.where("reason is not null").select("file_name", "record_in_file", "reason")
+    bad.write.parquet(f"{target.rstrip('/')}/quarantine/{run}")
+    csv_export.file_starts(parsed).write.parquet(f"{work}/starts")
+    good = csv_export.number_records(parsed.where("reason is null"), spark.read.parquet(f"{work}/starts"))
+    root, sizes = load_warehouse(spark, good.select(ORDER_COLUMN, *DATA_COLUMNS), target, run_id=run)
+
+    tables = {name: spark.read.parquet(f"{root}/{name}") for name in PUBLISH_ORDER}
+    tables["clean"] = staging_clean(spark, target)
+    revenue = {name: tables[name].agg(F.sum(column)).first()[0] or 0.0 for name, column in REVENUE_COLUMNS.items()}
+    revenue["extract"] = good.agg(F.sum("Total_Amount")).first()[0] or 0.0
+    rows = [("quarantine", bad.count(), None, None), *((*size, revenue.get(size[0])) for size in sizes)]
+    wh.discard(spark, work)
+    return spark.createDataFrame(rows, "stage string, rows bigint, columns int, revenue double")
+
+
 def staging_clean(spark: SparkSession, target: str) -> DataFrame:
     """The clean rows staged by the current version's load."""
     root = wh.current_version(spark, target)

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -191,3 +191,35 @@ def approx_heavy_hitters(df: DataFrame, column: str, support: float = 0.05,
     data = [(v, int(counts[f"c{i}"])) for i, v in enumerate(candidates)
             if total and counts[f"c{i}"] >= support * total]
     return df.sparkSession.createDataFrame(data, f"{column} string, n_est bigint")
+
+
+def export_drift(spark: SparkSession, old: DataFrame, new: DataFrame) -> DataFrame:
+    """How new records differ from those already held, one row per data column: shares of nulls,
+    and new values -- texts that no old record has there, numbers outside the old range."""
+    texts, numbers = _text_columns(new, []), _numeric_columns(new, [])
+    columns = texts + numbers
+    was = old.agg(F.count("*").alias("rows"), *[F.count(c).alias(f"n_{c}") for c in columns],
+                  *[f(c).alias(f"{f.__name__}_{c}") for c in numbers for f in (F.min, F.max)]).first()
+    held = [(c, 100.0 * (was["rows"] - was[f"n_{c}"]) / was["rows"] if was["rows"] else None) for c in columns]
+
+    def cell(name: str) -> Column:
+        value, outside = F.col(name), F.lit(False)
+        if name in numbers:
+            low, high = was[f"min_{name}"], was[f"max_{name}"]
+            outside = value.isNotNull() if low is None else F.coalesce((value < low) | (value > high), F.lit(False))
+            value = F.lit(None)
+        return F.struct(F.lit(name).alias("column"), value.cast("string").alias("value"),
+                        F.col(name).isNull().alias("missing"), outside.alias("outside"))
+
+    # one pass over the new records; equal values are counted before they meet the old ones
+    seen = (new.select(F.explode(F.array(*map(cell, columns))).alias("x")).groupBy("x.column", "x.value")
+               .agg(F.count("*").alias("n"), F.count_if("x.missing").alias("missing"), F.count_if("x.outside").alias("outside")))
+    known = (old.select(F.explode(F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).alias("value"))
+                                            for c in texts])).alias("x"))
+                .where("x.value is not null").select("x.*").distinct().withColumn("known", F.lit(True)))
+    unseen = F.col("outside") + F.when(F.col("value").isNotNull() & F.col("known").isNull(), F.col("n")).otherwise(0)
+    now = (seen.join(known, ["column", "value"], "left").groupBy("column")
+               .agg(F.sum("n").alias("n"), F.sum("missing").alias("missing"), F.sum(unseen).alias("unseen")))
+    return spark.createDataFrame(held, "column string, old_null_pct double").join(now, "column", "left").select(
+        "column", "old_null_pct", (F.lit(100.0) * F.col("missing") / F.col("n")).alias("new_null_pct"),
+        F.coalesce("unseen", F.lit(0)).alias("unseen"), (F.lit(100.0) * F.col("unseen") / F.col("n")).alias("unseen_pct"))

@@ -43,6 +43,32 @@ def quarantine_invalid_rows(raw: DataFrame) -> DataFrame:
     return split_valid(raw)[1]
 
 
+def amount_total_mismatch(raw: DataFrame, above: float = 10.0) -> DataFrame:
+    """Records whose total is more than ``above`` times unit amount x quantity.  Records without
+    a positive amount and quantity have no such ratio and are left out."""
+    priced = raw.where("Amount > 0 and Total_Purchases > 0")
+    priced = priced.withColumn("expected_total", F.col("Amount") * F.col("Total_Purchases"))
+    ratio = F.try_divide("Total_Amount", "expected_total")
+    return (priced.select("record_no", "Transaction_ID", "expected_total", "Total_Amount", ratio.alias("ratio"))
+                  .where(F.col("ratio") > above))
+
+
+MONTHS = ["January", "February", "March", "April", "May", "June", "July", "August", "September",
+          "October", "November", "December"]
+
+
+def month_label_disagreement(raw: DataFrame) -> DataFrame:
+    """How often the month's name is another than that of the parsed date, per pair of months.  A
+    label that names no month counts under its own text."""
+    names = F.array(*map(F.lit, MONTHS))
+    place = F.array_position(F.transform(names, F.lower), F.lower(F.btrim("Month")))
+    label = F.when(place > 0, F.get(names, (place - 1).cast("int"))).otherwise(F.col("Month"))
+    named = F.get(names, F.month(parse_mdy("Date")) - 1)
+    return (raw.select(label.alias("month_label"), named.alias("date_month"))
+               .where("month_label <> date_month")
+               .groupBy("month_label", "date_month").agg(F.count("*").alias("records")))
+
+
 def repeat_transaction_ids(clean: DataFrame) -> DataFrame:
     """Transaction numbers found on two or more clean rows."""
     return (clean.groupBy(F.col("Transaction_ID").alias("transaction_id"))

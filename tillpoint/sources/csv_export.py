@@ -10,7 +10,7 @@ records-per-file.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillpoint.schema import RAW_COLUMNS
@@ -20,8 +20,9 @@ NULL_TOKENS = ["", "NA", "N/A", "NaN", "nan", "n/a", "null", "NULL", "None", "#N
                "-NaN", "-nan", "#NA", "#N/A N/A", "1.#IND", "1.#QNAN", "-1.#IND", "-1.#QNAN"]
 
 # One field: a quoted field (doubled quotes inside, may span lines) or plain text up to the next
-# comma or line end.  Possessive quantifiers keep the Java regex engine from backtracking.
-FIELD = r'(?:"(?:[^"]++|"")*+"|[^,"\r\n]*+)'
+# comma or line end.  A quote opens a field only at its start; anywhere else it is text.
+# Possessive quantifiers keep the Java regex engine from backtracking.
+FIELD = r'(?:"(?:[^"]++|"")*+"(?=[,\r\n]|\z)|[^,\r\n]*+)'
 RECORD = FIELD + r"(?:," + FIELD + r")*+"
 # Fields are matched in "," + record, so every match consumes its leading comma and an empty
 # first field is not skipped.
@@ -100,6 +101,24 @@ def ingest_export_files(files: DataFrame, name_col: str = "file_name",
     return good, bad
 
 
+def file_starts(records: DataFrame) -> DataFrame:
+    """(file_name, part, start): how many records come before each file, by code point of its
+    name, among the files of its ``part``; parts are in the same order.  The result must be
+    written before it is used, since parts are fixed by the sort."""
+    sizes = records.groupBy("file_name").agg(F.max("record_in_file").alias("n"))
+    placed = sizes.orderBy("file_name").withColumn("part", F.spark_partition_id())
+    ahead = Window.partitionBy("part").orderBy("file_name")
+    return placed.select("file_name", "part", "n", (F.sum("n").over(ahead) - F.col("n")).alias("start"))
+
+
+def number_records(records: DataFrame, starts: DataFrame) -> DataFrame:
+    """``records`` with ``record_no``, their position over all files, from written ``file_starts``."""
+    parts = starts.groupBy("part").agg(F.sum("n").alias("total"))
+    parts = parts.select("part", (F.sum("total").over(Window.orderBy("part")) - F.col("total")).alias("first"))
+    places = starts.join(parts, "part").select("file_name", (F.col("first") + F.col("start")).alias("before"))
+    return records.join(places, "file_name").withColumn("record_no", F.col("before") + F.col("record_in_file")).drop("before")
+
+
 def ingest_counts(typed: DataFrame) -> DataFrame:
     """Good and bad record counts per file."""
     return typed.groupBy("file_name").agg(F.count_if(F.col("reason").isNull()).alias("good"),

@@ -4,8 +4,8 @@ Publishing writes a complete new version of all five tables (dimensions first, t
 under ``<target>/v=<version>/<table>`` and only then commits it with an empty marker file
 ``<target>/_commits/<version>``; versions sort by commit time.  A reader always sees one
 complete load: a failed load leaves the previous version current, and a rerun replaces the
-content instead of adding rows.  Old versions are left for a retention job; nothing is
-deleted here.
+content instead of adding rows.  A load removes the version it replaces if the same process
+wrote it; other old versions are left for a retention job.
 
 ``publish_jdbc`` writes the same tables to a relational database in 10,000-row batches,
 replacing earlier content (Spark's JDBC writer in overwrite mode).
@@ -43,6 +43,12 @@ def _list_names(spark: SparkSession, path: str) -> list[str]:
     return [s.getPath().getName() for s in fs.listStatus(p)]
 
 
+def discard(spark: SparkSession, path: str) -> None:
+    """Remove a folder or marker that the calling load has itself written."""
+    fs, p = _hadoop_fs(spark, path)
+    fs.delete(p, True)
+
+
 def current_version(spark: SparkSession, target: str) -> str | None:
     """Folder of the newest committed version under ``target``, or None before any load."""
     commits = [n for n in _list_names(spark, f"{target.rstrip('/')}/{COMMITS}")
