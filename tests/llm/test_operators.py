@@ -182,10 +182,18 @@ def test_word_scores_and_code_lengths(spark, texts):
 
 
 def test_context_tree_is_a_distribution():
-    from tillpoint.llm.context_tree import ContextTree
-    codes = np.array([97 << 8 | 98, 98 << 8 | 97, 97 << 16 | 98 << 8 | 99])
-    tree = ContextTree(codes, np.array([5.0, 3.0, 2.0]))
-    assert np.allclose((10.0 ** tree.table.astype(float)).sum(axis=1), 1, atol=1e-4)
+    from tillpoint.llm.context_tree import Trunk, context_codes, price_codes, weigh_branches
+    data = np.frombuffer(b"the tree then the three", np.uint8)
+    seen, n = np.unique(context_codes(data, np.array([0, 4, len(data)]))[0].astype(np.int64), return_counts=True)
+    contexts = np.unique(np.r_[seen >> 8, seen[3] >> 8 ^ 1, seen[3] >> 8 ^ 1 << 16, 0x7A7A7A7A7A])  # some never seen
+    codes = (contexts[:, None] << 8 | np.arange(256)).ravel()
+    counts = np.zeros(len(codes))
+    counts[np.searchsorted(codes, seen)] = n
+    short, at = np.unique(codes >> 32 << 8 | codes & 255, return_inverse=True)
+    trunk = Trunk(short, np.bincount(at, counts), *weigh_branches(codes, counts))
+    chances = 10 ** price_codes(codes, counts, trunk).reshape(-1, 256)
+    assert np.allclose(chances.sum(axis=1), 1, atol=1e-5)
+    assert np.all(chances.ravel()[counts > 0] > 1 / 256)
 
 
 def test_nearest_codes(spark):
