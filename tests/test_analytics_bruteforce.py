@@ -1,6 +1,8 @@
 """Analyses checked against straightforward pandas computations on the same small tables."""
 
+import datetime as dt
 import math
+import random
 
 import numpy as np
 import pandas as pd
@@ -126,3 +128,24 @@ def test_household_revenue(spark, data_dir, cust_pd):
     assert set(got) == set(want)
     for cid, (n, rev, tx) in want.items():
         assert got[cid][0] == n and got[cid][2] == tx and _close(got[cid][1], rev)
+
+
+def test_segment_history_of_one_busy_customer(spark):
+    """Many rows a day in several chunks, unknown segments among them, against a plain walk."""
+    rng = random.Random(4)
+    days = [dt.datetime(2024, 1, d) for d in (1, 2, 5)]
+    rows = [(1, rng.choice(days), n, rng.choice(["New", "New", "Regular", None])) for n in range(200)]
+    rows += [(2, days[0], 900, None), (3, days[1], 901, "New")]
+    clean = spark.createDataFrame(
+        rows, "Customer_ID long, Date_Key timestamp_ntz, record_no long, Customer_Segment string")
+    want = []
+    for customer in (1, 2, 3):
+        runs = []
+        for _, day, _, segment in sorted((r for r in rows if r[0] == customer), key=lambda r: r[1:3]):
+            if not runs or runs[-1][0] != segment:
+                runs.append((segment, day))
+        ends = [day for _, day in runs[1:]] + [None]
+        want += [(customer, n, segment, day, end, end is None)
+                 for n, ((segment, day), end) in enumerate(zip(runs, ends), 1)]
+    found = quality.customer_segment_history(clean, chunk_rows=16).collect()
+    assert sorted(map(tuple, found), key=lambda r: r[:2]) == want

@@ -37,6 +37,7 @@ def connected_components(edges: DataFrame, nodes: DataFrame | None = None,
     (column ``node``) adds isolated nodes."""
     e = edges.select("src", "dst").where(F.col("src") != F.col("dst"))
     both = e.unionByName(e.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+    both = _materialize(both, checkpoint)  # every round reads the edges again
     ends = both.select(F.col("src").alias("node"))
     if nodes is not None:
         ends = ends.unionByName(nodes.select("node"))

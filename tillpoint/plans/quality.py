@@ -100,38 +100,41 @@ def customer_segment_history(clean: DataFrame, chunk_rows: int = 1 << 20) -> Dat
     record_no) order, with validity from the run's first date to the next run's first date.
 
     Rows are ordered within chunks -- one per (customer, day, block of ``chunk_rows`` record
-    numbers) -- and chunks are stitched in order per customer, so a customer with very many
-    rows is split into bounded windows instead of being ordered in one task."""
+    numbers).  Chunks are stitched within their day, and days within their customer, so the
+    window of a customer with very many rows holds one row per day."""
     rows = clean.select(F.col("Customer_ID").alias("customer_id"),
                         F.col("Date_Key").alias("d"), F.col("record_no").alias("rn"),
                         F.col("Customer_Segment").alias("seg"))
     rows = rows.withColumn("b", F.floor(F.col("rn") / F.lit(chunk_rows)).cast("long"))
-    in_chunk = Window.partitionBy("customer_id", "d", "b").orderBy("rn")
-    rows = rows.withColumn("prev_in_chunk", F.lag("seg").over(in_chunk)) \
-               .withColumn("pos_in_chunk", F.row_number().over(in_chunk))
-    chunks = (rows.groupBy("customer_id", "d", "b")
-                  .agg(F.max_by("seg", "rn").alias("last_seg")))
-    over_chunks = Window.partitionBy("customer_id").orderBy("d", "b")
-    chunks = chunks.withColumn("prev_chunk_last", F.lag("last_seg").over(over_chunks)) \
-                   .drop("last_seg")
-    rows = rows.join(chunks, ["customer_id", "d", "b"])
-    starts = rows.where(
-        F.when(F.col("pos_in_chunk") == 1, ~F.col("seg").eqNullSafe(F.col("prev_chunk_last")))
-         .otherwise(~F.col("seg").eqNullSafe(F.col("prev_in_chunk"))))
-    starts = starts.select("customer_id", "d", "b", "rn", "seg")
-    per_chunk = (starts.groupBy("customer_id", "d", "b").agg(F.count(F.lit(1)).alias("k")))
-    per_chunk = (per_chunk
-                 .withColumn("offset", F.coalesce(F.sum("k").over(
-                     over_chunks.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-                 .withColumn("next_chunk_day", F.lead("d").over(over_chunks)))
-    starts = starts.join(per_chunk, ["customer_id", "d", "b"])
-    w = Window.partitionBy("customer_id", "d", "b").orderBy("rn")
-    starts = (starts.withColumn("version", (F.col("offset") + F.row_number().over(w)).cast("int"))
-                    .withColumn("next_in_chunk", F.lead("d").over(w)))
-    valid_to = F.coalesce(F.col("next_in_chunk"), F.col("next_chunk_day"))
-    return starts.select("customer_id", "version", F.col("seg").alias("customer_segment"),
-                         F.col("d").alias("valid_from"), valid_to.alias("valid_to"),
-                         valid_to.isNull().alias("is_current"))
+    day, chunk = ["customer_id", "d"], ["customer_id", "d", "b"]
+    over_days = Window.partitionBy("customer_id").orderBy("d")
+    over_chunks = Window.partitionBy(*day).orderBy("b")
+    in_chunk = Window.partitionBy(*chunk).orderBy("rn")
+    earlier = (Window.unboundedPreceding, -1)
+
+    # a segment in a struct: NULL then means that there is no row before, not an unknown segment
+    rows = rows.withColumn("seg", F.struct("seg")).withColumn("before", F.lag("seg").over(in_chunk))
+    chunks = rows.groupBy(*chunk).agg(F.max_by("seg", "rn").alias("last"))
+    days = (chunks.groupBy(*day).agg(F.max_by("last", "b").alias("last"))
+                  .select(*day, F.lag("last").over(over_days).alias("day_before")))
+    chunks = chunks.select(*chunk, F.lag("last").over(over_chunks).alias("chunk_before"))
+    starts = (rows.join(chunks.join(days, day), chunk)
+                  .where(~F.col("seg").eqNullSafe(F.coalesce("before", "chunk_before", "day_before")))
+                  .select(*chunk, "rn", "seg.seg"))
+
+    chunks = starts.groupBy(*chunk).agg(F.count(F.lit(1)).alias("k"))
+    days = (chunks.groupBy(*day).agg(F.sum("k").alias("k"))
+                  .select(*day, F.sum("k").over(over_days.rowsBetween(*earlier)).alias("day_offset"),
+                          F.lead("d").over(over_days).alias("next_day")))
+    chunks = chunks.select(*chunk, F.sum("k").over(over_chunks.rowsBetween(*earlier)).alias("chunk_offset"),
+                           F.lead("d").over(over_chunks).alias("same_day"))
+    starts = starts.join(chunks.join(days, day), chunk)
+    version = (F.coalesce("day_offset", F.lit(0)) + F.coalesce("chunk_offset", F.lit(0))
+               + F.row_number().over(in_chunk))
+    valid_to = F.coalesce(F.lead("d").over(in_chunk), "same_day", "next_day")
+    return starts.select("customer_id", version.cast("int").alias("version"),
+                         F.col("seg").alias("customer_segment"), F.col("d").alias("valid_from"),
+                         valid_to.alias("valid_to"), valid_to.isNull().alias("is_current"))
 
 
 CHECK_SCHEMA = T.StructType([
