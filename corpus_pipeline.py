@@ -20,6 +20,7 @@ from tillpoint.llm.staging import stage
 from tillpoint.sources.tables import read_table
 
 CLEAR_LANGUAGE = 0.5
+COPY_PERCENT = 80
 
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -30,8 +31,8 @@ def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one document of each group of near duplicates; documents without an id stay."""
-    copies = near_duplicates(docs).where("not kept").select("doc_id")
+    """Keep one document of each group that shares 80% or more of its word shingles; documents without an id stay."""
+    copies = near_duplicates(docs, percent=COPY_PERCENT).where("not kept").select("doc_id")
     return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
 
 

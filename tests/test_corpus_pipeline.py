@@ -1,0 +1,26 @@
+"""Stages from raw documents to a training mix, on made-up documents."""
+import pytest
+
+import corpus_pipeline
+from tillpoint.llm.near_duplicates import banding
+
+COLUMNS = "doc_id long, text string, source string, n_chars long"
+
+
+def documents(spark, rows):
+    return spark.createDataFrame([(i, t, s, len(t or "")) for i, t, s in rows], COLUMNS)
+
+
+def test_copies_that_share_four_fifths_go(spark):
+    words = [f"w{i}" for i in range(104)]  # 100 shingles
+    near = words[:94] + [f"x{i}" for i in range(10)]  # 90 of them in common: 90 of 110
+    far = words[:92] + [f"y{i}" for i in range(12)]  # 88 of 112
+    docs = documents(spark, [(1, " ".join(words), "a"), (2, " ".join(near), "a"), (3, " ".join(far), "a")])
+    kept = corpus_pipeline.one_of_each_group(spark, docs, "")
+    assert sorted(r["doc_id"] for r in kept.collect()) == [1, 3]
+
+
+@pytest.mark.parametrize("percent", [60, 80, 85, 95])
+def test_bands_find_pairs_at_the_threshold(percent):
+    rows, bands = banding(percent)
+    assert (1 - (percent / 100) ** rows) ** bands <= 5e-6

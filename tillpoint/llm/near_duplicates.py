@@ -14,8 +14,8 @@ least the threshold; a component is everything reachable over links.
    the hub, goes to every block, which joins most of a group of copies at once.  Only documents
    that do not reach the hub are then compared with the other blocks.
 
-Steps 2 and 3 each lose a pair at the threshold with a probability of about one in a million
-(``BANDS`` and ``MISS``); a link that is reported is always exact.
+Steps 2 and 3 each lose a pair at the threshold with a probability of a few in a million
+(``BAND_MISS`` and ``MISS``), whatever the threshold; a link that is reported is always exact.
 
 A null or empty text, or one without words, has an empty set and is linked with nothing.  Rows
 with a null id are returned unlinked and kept.  Rows that repeat an id share one decision.
@@ -37,46 +37,61 @@ from tillpoint.llm.staging import stage
 from tillpoint.llm.words import mix, seeds, shingle_sets
 from tillpoint.operators.graph import connected_components
 
-ROWS, BANDS = 7, 32
-HASHES = ROWS * BANDS
-BATCH = 32
-MISS = 1e-6
+HASHES = 256
+VERIFIED, BATCH = 224, 32
+BAND_MISS, MISS = 5e-6, 1e-6
 BLOCK, BLOCK_SHINGLES = 1_000, 2_000_000
 
 _FACTORS = (seeds(HASHES, 3000) >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
 _SHIFTS = (seeds(HASHES, 4000) >> np.uint64(32)).astype(np.uint32)
 
 
-def signature(shingles: np.ndarray) -> np.ndarray:
+@lru_cache(maxsize=None)
+def banding(percent: int) -> tuple[int, int]:
+    """Rows of a band and number of bands: the longest bands of which ``HASHES`` values give
+    enough to lose a pair at the threshold with a probability of at most ``BAND_MISS``."""
+    best = 1, HASHES
+    for rows in range(1, HASHES + 1):
+        bands = math.ceil(math.log(BAND_MISS) / math.log1p(-(percent / 100) ** rows))
+        if rows * bands <= HASHES:
+            best = rows, bands
+    return best
+
+
+def signature(shingles: np.ndarray, hashes: int) -> np.ndarray:
     """Smallest value of each hash function over a non-empty set."""
     low = (shingles & np.uint64(0xFFFFFFFF)).astype(np.uint32)
-    best = np.full(HASHES, 0xFFFFFFFF, np.uint32)
+    best = np.full(hashes, 0xFFFFFFFF, np.uint32)
     for a in range(0, len(low), 1024):
         part = low[a:a + 1024]
-        np.minimum(best, (_FACTORS[:, None] * part + _SHIFTS[:, None]).min(axis=1), out=best)
+        np.minimum(best, (_FACTORS[:hashes, None] * part + _SHIFTS[:hashes, None]).min(axis=1), out=best)
     return best
 
 
-def _bands(sig: np.ndarray) -> np.ndarray:
+def _bands(sig: np.ndarray, rows: int) -> np.ndarray:
     """One 64-bit key per band."""
-    parts = sig.reshape(BANDS, ROWS).astype(np.uint64) * (seeds(ROWS, 5000) | np.uint64(1))
-    return mix(parts.sum(axis=1, dtype=np.uint64) + seeds(BANDS, 6000)).view(np.int64)
+    parts = sig.reshape(-1, rows).astype(np.uint64) * (seeds(rows, 5000) | np.uint64(1))
+    return mix(parts.sum(axis=1, dtype=np.uint64) + seeds(len(parts), 6000)).view(np.int64)
 
 
-def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _describe(percent: int):
     """Size, two-part digest and band keys of each document's shingle set."""
-    for batch in batches:
-        sizes, first, second, bands = [], [], [], []
-        for s in shingle_sets(batch.column(1)):
-            sizes.append(len(s))
-            first.append(mix(s).sum(dtype=np.uint64))
-            second.append(mix(s ^ np.uint64(0x5DEECE66D)).sum(dtype=np.uint64))
-            bands.append(_bands(signature(s)) if len(s) else None)
-        yield pa.RecordBatch.from_arrays(
-            [batch.column(0), pa.array(sizes, pa.int64()),
-             pa.array(np.array(first, np.uint64).view(np.int64)),
-             pa.array(np.array(second, np.uint64).view(np.int64)),
-             pa.array(bands, pa.list_(pa.int64()))], ["doc_id", "n", "d1", "d2", "bands"])
+    rows, count = banding(percent)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sizes, first, second, bands = [], [], [], []
+            for s in shingle_sets(batch.column(1)):
+                sizes.append(len(s))
+                first.append(mix(s).sum(dtype=np.uint64))
+                second.append(mix(s ^ np.uint64(0x5DEECE66D)).sum(dtype=np.uint64))
+                bands.append(_bands(signature(s, rows * count), rows) if len(s) else None)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), pa.array(sizes, pa.int64()),
+                 pa.array(np.array(first, np.uint64).view(np.int64)),
+                 pa.array(np.array(second, np.uint64).view(np.int64)),
+                 pa.array(bands, pa.list_(pa.int64()))], ["doc_id", "n", "d1", "d2", "bands"])
+    return run
 
 
 @lru_cache(maxsize=None)
@@ -102,7 +117,7 @@ class _Links:
     def __init__(self, texts: pd.Series, percent: int):
         self.percent = percent
         self.sets = list(shingle_sets(pa.array(texts, pa.large_string())))
-        self.signatures = np.stack([signature(s) for s in self.sets])
+        self.signatures = np.stack([signature(s, VERIFIED) for s in self.sets])
         self.part = np.arange(len(self.sets))
 
     def similar(self, i: int, j: int) -> bool:
@@ -117,7 +132,7 @@ class _Links:
         """Connect ``i`` with every similar document among ``others``."""
         others = others[self.part[others] != self.part[i]]
         equal = np.zeros(len(others), np.int64)
-        for a in range(0, HASHES, BATCH):
+        for a in range(0, VERIFIED, BATCH):
             if not len(others):
                 return
             equal += (self.signatures[others, a:a + BATCH] == self.signatures[i, a:a + BATCH]).sum(axis=1)
@@ -166,7 +181,7 @@ def near_duplicates(docs: DataFrame, *, percent: int = 85, block: int = BLOCK) -
     ``kept`` marks the documents that stand for their component."""
     docs = docs.select("doc_id", "text")
     found = stage(docs.mapInArrow(
-        _describe, "doc_id long, n long, d1 long, d2 long, bands array<long>"))
+        _describe(percent), "doc_id long, n long, d1 long, d2 long, bands array<long>"))
     sets = (found.where("n > 0 and doc_id is not null").groupBy("d1", "d2", "n")
                  .agg(F.min(F.struct("doc_id", "bands")).alias("first")))
     bands = sets.select("n", F.col("first.doc_id").alias("doc_id"), F.explode("first.bands").alias("band"))
