@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import tillpoint.llm.near_duplicates as near_duplicates_module
 from tillpoint.llm.chats import maximal_chats
 from tillpoint.llm.contamination import contained_items
 from tillpoint.llm.context_tree import score_texts
@@ -67,6 +68,25 @@ def test_near_duplicates(spark, texts, block):
     assert all(r["kept"] == (r["doc_id"] == r["component_id"]) for r in found.values())
 
 
+def test_texts_of_one_template_meet_in_bounded_groups(spark, monkeypatch):
+    """Made-up texts with a common frame: most are similar to none, two groups are copies."""
+    frame, block = [f"f{i}" for i in range(60)], 20
+    own = [[f"{g}x{i}" for i in range(12)] for g in [*range(120), *[200] * 60, *[300] * 60]]
+    texts = [" ".join(frame + x + [f"end{i}"]) for i, x in enumerate(own)]
+    compare = near_duplicates_module._across_blocks
+
+    def bounded(percent):
+        def run(rows):
+            assert len(rows) <= 4 * block, len(rows)
+            return compare(percent)(rows)
+        return run
+
+    monkeypatch.setattr(near_duplicates_module, "_across_blocks", bounded)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r["doc_id"]: r["component_id"] for r in near_duplicates(docs, block=block).collect()}
+    assert [found[i] for i in range(len(texts))] == components(texts)
+
+
 def test_near_duplicates_of_rows_without_id_and_of_nothing(spark):
     rows = near_duplicates(spark.createDataFrame([(None, "a b"), (1, "a b"), (1, "a b")], "doc_id long, text string"))
     assert sorted((r["doc_id"] or 0, r["component_id"], r["kept"]) for r in rows.collect()) == [

@@ -11,8 +11,12 @@ least the threshold; a component is everything reachable over links.
    values.  A pair is dropped once the posterior probability that it reaches the threshold falls
    below the chosen miss probability; what survives is confirmed on the full sets.
 4. A neighbourhood larger than a block is dealt over several blocks.  Its best connected document,
-   the hub, goes to every block, which joins most of a group of copies at once.  Only documents
-   that do not reach the hub are then compared with the other blocks.
+   the hub, goes to every block, which joins most of a group of copies at once.
+5. Of the documents that do not reach the hub, those stay open that share one of their rarest
+   shingles with a document they are not connected with.  Similar sets always do: they differ in
+   too few shingles to fill that part.  Texts from one template mostly do not, as what sets them
+   apart is rare.  Open documents are dealt over groups no larger than a block, and each group
+   meets each other block, so a task never holds more than two blocks.
 
 Steps 2 and 3 each lose a pair at the threshold with a probability of a few in a million
 (``BAND_MISS`` and ``MISS``), whatever the threshold; a link that is reported is always exact.
@@ -41,6 +45,7 @@ HASHES = 256
 VERIFIED, BATCH = 224, 32
 BAND_MISS, MISS = 5e-6, 1e-6
 BLOCK, BLOCK_SHINGLES = 1_000, 2_000_000
+TALLIES = 1 << 18
 
 _FACTORS = (seeds(HASHES, 3000) >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
 _SHIFTS = (seeds(HASHES, 4000) >> np.uint64(32)).astype(np.uint32)
@@ -158,9 +163,42 @@ def _within_block(percent: int):
     return run
 
 
+def _tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How often shingles fall into each of ``TALLIES`` counters."""
+    total = np.zeros(TALLIES, np.int64)
+    for batch in batches:
+        every = np.concatenate([np.zeros(0, np.uint64), *shingle_sets(batch.column(0))])
+        total += np.bincount((every % np.uint64(TALLIES)).astype(np.int64), minlength=TALLIES)
+    slot = np.flatnonzero(total)
+    yield pa.RecordBatch.from_arrays([pa.array(slot), pa.array(total[slot])], ["slot", "count"])
+
+
+def rarest(shingles: np.ndarray, counts: np.ndarray, percent: int) -> np.ndarray:
+    """The first shingles in an order from rare to common, one more than a similar set can lack.
+
+    A set of n shares at least ``percent`` per cent of n with a similar one, so the first shingle
+    that both have is among these in either set, however good the counts are."""
+    n = len(shingles)
+    order = np.lexsort((shingles, counts[(shingles % np.uint64(TALLIES)).astype(np.int64)]))
+    return shingles[order[:n - -(-percent * n // 100) + 1]]
+
+
+def _rare_shingles(percent: int, counts: np.ndarray):
+    """One row for each document and rare shingle."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for a in range(0, len(batch), 256):
+                part = batch.slice(a, 256)
+                rare = [rarest(s, counts, percent) for s in shingle_sets(part.column("text"))]
+                rows = pa.array(np.repeat(np.arange(len(part)), [len(r) for r in rare]))
+                yield pa.RecordBatch.from_arrays(
+                    [part.column(c).take(rows) for c in ("area", "doc_id", "root", "to_hub")]
+                    + [pa.array(np.concatenate(rare).view(np.int64))], ["area", "doc_id", "root", "to_hub", "shingle"])
+    return run
+
+
 def _across_blocks(percent: int):
-    """Links between documents from elsewhere that have not reached the hub (``guest``) and the
-    documents of this block."""
+    """Links between open documents from elsewhere (``guest``) and the documents of this block."""
     def run(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values(["guest", "doc_id"], ignore_index=True)
         links = _Links(rows["text"], percent)
@@ -215,20 +253,42 @@ def _verified_links(docs: DataFrame, near: DataFrame, areas: DataFrame, percent:
     placed = members.join(hubs, "area").withColumn("is_hub", F.col("doc_id") == F.col("hub"))
     home = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
     every = F.sequence(F.lit(0), F.col("blocks") - 1)
-    placed = placed.select("area", "doc_id", "is_hub", "blocks",
+    placed = placed.select("area", "doc_id", "n", "is_hub", "blocks",
                            F.explode(F.when(F.col("is_hub"), every).otherwise(F.array(home))).alias("block"))
     rows = stage(placed.join(docs, "doc_id"))
     joined = stage(rows.groupBy("area", "block").applyInPandas(
         _within_block(percent), "area long, block int, doc_id long, root long, to_hub boolean"))
     links = joined.select(F.col("doc_id").alias("src"), F.col("root").alias("dst"))
-    # what did not reach the hub of a neighbourhood of several blocks meets the other blocks
     several = rows.where("blocks > 1").join(joined, ["area", "block", "doc_id"])
+    guests = _open_documents(several, percent, block)
+    groups = guests.groupBy("area").agg(F.first("groups").alias("groups"))
     others = F.array_except(every, F.array("block"))
-    guests = (several.where("not to_hub").withColumn("block", F.explode(others))
-                     .select("area", "block", "doc_id", "root", "text", F.lit(True).alias("guest")))
-    hosts = several.select("area", "block", "doc_id", "root", "text", F.lit(False).alias("guest"))
-    across = (guests.unionByName(hosts.join(guests.select("area").distinct(), "area", "left_semi"))
-                    .groupBy("area", "block")
+    columns = ["area", "block", "group", "doc_id", "root", "text"]
+    hosts = (several.join(groups, "area")
+                    .withColumn("group", F.explode(F.sequence(F.lit(0), F.col("groups") - 1))))
+    across = (guests.withColumn("block", F.explode(others)).select(*columns, F.lit(True).alias("guest"))
+                    .unionByName(hosts.select(*columns, F.lit(False).alias("guest")))
+                    .groupBy("area", "block", "group")
                     .applyInPandas(_across_blocks(percent), "doc_id long, root long"))
     return stage(links.unionByName(across.select(F.col("doc_id").alias("src"), F.col("root").alias("dst")))
                       .where("src <> dst").distinct())
+
+
+def _open_documents(several: DataFrame, percent: int, block: int) -> DataFrame:
+    """Documents that have not reached their hub and may be similar to one they are not connected
+    with, dealt over ``groups`` groups of about a block."""
+    counts = np.zeros(TALLIES, np.int64)
+    left = several.join(several.where("not to_hub").select("area").distinct(), "area", "left_semi")
+    tallies = left.select("text").mapInArrow(_tally, "slot long, count long").groupBy("slot").agg(F.sum("count"))
+    found = tallies.toArrow()
+    counts[found[0].to_numpy()] = found[1].to_numpy()
+    rare = left.select("area", "doc_id", "root", "to_hub", "text").mapInArrow(
+        _rare_shingles(percent, counts), "area long, doc_id long, root long, to_hub boolean, shingle long")
+    shared = (rare.groupBy("area", "shingle").agg(F.min("root").alias("least"), F.max("root").alias("most"))
+                  .where("least < most").select("area", "shingle"))
+    waiting = rare.where("not to_hub").join(shared, ["area", "shingle"], "left_semi").select("area", "doc_id").distinct()
+    guests = stage(several.join(waiting, ["area", "doc_id"], "left_semi"))
+    load = guests.groupBy("area").agg(
+        F.ceil(F.greatest(F.count("*") / block, F.sum("n") / BLOCK_SHINGLES)).cast("int").alias("groups"))
+    return guests.join(load, "area").withColumn(
+        "group", F.pmod(F.xxhash64("doc_id", F.lit("group")), F.col("groups")).cast("int"))
