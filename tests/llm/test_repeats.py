@@ -43,5 +43,25 @@ def test_against_brute_force(spark, monkeypatch, block_bytes):
     assert sorted(map(tuple, found), key=str) == brute(docs)
 
 
+def test_common_line_in_different_surroundings_is_spread(spark, monkeypatch):
+    """Made-up texts around one line: no task sorts most of the strings."""
+    monkeypatch.setattr(repeats, "BLOCK_BYTES", 4_000)
+    monkeypatch.setattr(repeats, "NAME_STRINGS", 200, raising=False)
+    sort = repeats._later_copies
+
+    def bounded(shard):
+        held = sum(len(t) - 49 for t in shard["text"].to_pylist() if t)
+        assert held <= 1_000, held
+        return sort(shard)
+
+    monkeypatch.setattr(repeats, "_later_copies", bounded)
+    rng = random.Random(4)
+    make = lambda n: "".join(rng.choices("abcdefgh", k=n))
+    line = make(49)
+    docs = [(i, make(40) + line + make(40)) for i in range(300)] + [(400 + i, make(30) + line * 4) for i in range(5)]
+    found = remove_repeats(spark.createDataFrame(docs, "doc_id long, text string")).collect()
+    assert sorted(map(tuple, found), key=str) == brute(docs)
+
+
 def test_empty_table(spark):
     assert remove_repeats(spark.createDataFrame([], "doc_id long, text string")).count() == 0

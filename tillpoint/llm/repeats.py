@@ -13,6 +13,8 @@ One suffix array over a whole corpus would not fit anywhere, so it is built in s
 2. Runs of strings with one name go, as text, to the shard of their name.  Documents are handled in
    blocks of about ``BLOCK_BYTES``, and a block sends equal runs once, for their first document,
    so a passage costs one run for each block, however many documents have it.
+   A name with more than ``NAME_STRINGS`` strings, such as that of a line which many documents have
+   in different surroundings, is spread: its strings go one by one to the shard of their own hash.
 3. Each shard sorts its suffixes and returns what to remove.
 
 Whole copies of an earlier text are told by their SHA-256 beforehand: all of such a text goes, and
@@ -36,6 +38,7 @@ from tillpoint.llm.words import EXACT_BYTES, hash_spans, mix, text_slices
 
 LENGTH, ANCHOR = 50, 20
 BLOCK_BYTES, SLICE_BYTES = 16_000_000, 1 << 19
+NAME_STRINGS = 1_000_000
 _RANGE = "block long, row int, start int, stop int"
 
 
@@ -66,21 +69,23 @@ def _numbered(block: pa.Table) -> pa.Table:
 
 
 def _names(block: pa.Table, copies: pa.Table) -> pa.Table:
-    """Distinct names of a block, and whether several of its documents have them."""
-    names, owners = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+    """Distinct names of a block, how many strings have them, and whether several documents do."""
+    names, owners, strings = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
     rest = block.filter(pc.invert(pc.is_in(block["digest"], copies["digest"].combine_chunks())))
     ids = rest["doc_id"].to_numpy()
     for first, data, offsets in text_slices(_column(rest, "text"), SLICE_BYTES):
-        _, _, name, text = _runs(data, offsets)
+        _, size, name, text = _runs(data, offsets)
         names.append(name)
+        strings.append(size)
         owners.append(ids[first + text])
     names, owners = np.concatenate(names), np.concatenate(owners)
     order = np.argsort(names, kind="stable")
-    names, owners = names[order], owners[order]
+    names, owners, strings = names[order], owners[order], np.concatenate(strings)[order]
     first = np.flatnonzero(np.r_[True, names[1:] != names[:-1]][:len(names)])
     several = np.minimum.reduceat(owners, first) != np.maximum.reduceat(owners, first) if len(first) else first > 0
     return pa.table({"block": pa.array(np.full(len(first), block["block"][0].as_py())),
-                     "name": names[first].view(np.int64), "several": several})
+                     "name": names[first].view(np.int64), "several": several,
+                     "strings": np.add.reduceat(strings, first) if len(first) else strings})
 
 
 def _column(table: pa.Table, name: str) -> pa.Array:
@@ -89,12 +94,14 @@ def _column(table: pa.Table, name: str) -> pa.Array:
 
 def _send(block: pa.Table, shared: pa.Table, shards: int) -> pa.Table:
     """Runs with shared names: each distinct one as text for its first document; for the others,
-    which copy that one, and for whole copies, what to remove (``text`` is null)."""
+    which copy that one, and for whole copies, what to remove (``text`` is null).  Texts of names
+    to be spread have no shard yet."""
     here = block["block"][0].as_py()
     block = _numbered(block)
     is_copy = pc.is_in(block["digest"], _column(shared, "digest").drop_null())
     copies, block = block.filter(is_copy), block.filter(pc.invert(is_copy))
     wanted = np.sort(_column(shared, "name").drop_null().to_numpy().view(np.uint64))
+    spread = _column(shared.filter(pc.fill_null(shared["spread"], False)), "name").to_numpy().view(np.uint64)
     ids, numbers = block["doc_id"].to_numpy(), block["row"].to_numpy()
     found, whole, base = [], [np.zeros(0, np.uint8)], 0
     for first, data, offsets in text_slices(_column(block, "text"), SLICE_BYTES):
@@ -126,11 +133,13 @@ def _send(block: pa.Table, shared: pa.Table, shards: int) -> pa.Table:
     first = np.flatnonzero(~joined)
     last = np.r_[first[1:], len(row)][:len(first)] - 1
     kept = order[first]
-    shard = (mix(name[kept].view(np.uint64)) % np.uint64(shards)).astype(np.int32)
+    named = name[kept].view(np.uint64)
+    shard = np.where(np.isin(named, spread), -1, (mix(named) % np.uint64(shards)).astype(np.int64))
+    shard = np.where(leads[first], shard, numbers[row[first]] % shards).astype(np.int32)
     runs = _table(here, numbers[row[first]], place[first], stop[last], shard, ids[row[first]], texts.take(pa.array(kept)))
     sizes = pc.binary_length(copies["text"]).to_numpy()
-    spread = (copies["row"].to_numpy() % shards).astype(np.int32)
-    whole = _table(here, copies["row"].to_numpy(), np.zeros(len(copies)), sizes, spread, copies["doc_id"].to_numpy(),
+    anywhere = (copies["row"].to_numpy() % shards).astype(np.int32)
+    whole = _table(here, copies["row"].to_numpy(), np.zeros(len(copies)), sizes, anywhere, copies["doc_id"].to_numpy(),
                    pa.nulls(len(copies), pa.binary()))
     return pa.concat_tables([runs, whole])
 
@@ -141,6 +150,17 @@ def _table(block: int, row: np.ndarray, start: np.ndarray, stop: np.ndarray, sha
                      "stop": stop.astype(np.int32), "shard": shard, "doc_id": doc_id, "text": text})
 
 
+def _spread(sent: DataFrame, shards: int) -> DataFrame:
+    """Texts without a shard, cut into their strings, each for the shard of its hash."""
+    alone = F.col("shard") < 0
+    shifts = F.when(alone, F.sequence(F.lit(0), F.octet_length("text") - LENGTH)).otherwise(F.array(F.lit(0)))
+    string = F.when(alone, F.substring("text", F.col("shift") + 1, F.lit(LENGTH))).otherwise(F.col("text"))
+    own = F.pmod(F.xxhash64("text"), F.lit(shards)).cast("int")
+    return (sent.withColumn("shift", F.explode(shifts)).withColumn("text", string)
+                .withColumns({"start": F.col("start") + F.col("shift"), "shard": F.when(alone, own).otherwise(F.col("shard"))})
+                .drop("shift"))
+
+
 def _later_copies(shard: pa.Table) -> pa.Table:
     """Suffix order of the shard's strings; ranges of those that an earlier document has, and the
     ranges that were known before."""
@@ -219,15 +239,16 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     copies = (long.join(long.groupBy("sha").agg(F.min("doc_id").alias("first")), "sha")
                   .where("doc_id > first").select("block", "digest"))
     names = rows.groupBy("block").cogroup(copies.groupBy("block")).applyInArrow(
-        _names, "block long, name long, several boolean")
+        _names, "block long, name long, several boolean, strings long")
     same = W.partitionBy("name")
     shared = (names.withColumn("shared", (F.count("*").over(same) > 1) | F.col("several"))
-                   .where("shared").select("block", "name", F.lit(None).cast("long").alias("digest")))
-    shared = shared.unionByName(copies.withColumn("name", F.lit(None).cast("long")))
+                   .withColumn("spread", F.sum("strings").over(same) > NAME_STRINGS)
+                   .where("shared").select("block", "name", "spread", F.lit(None).cast("long").alias("digest")))
+    shared = shared.unionByName(copies, allowMissingColumns=True)
     shards = blocks * 4
     sent = rows.groupBy("block").cogroup(shared.groupBy("block")).applyInArrow(
         lambda texts, known: _send(texts, known, shards), _RANGE + ", shard int, doc_id long, text binary")
-    ranges = sent.groupBy("shard").applyInArrow(_later_copies, _RANGE)
+    ranges = _spread(sent, shards).groupBy("shard").applyInArrow(_later_copies, _RANGE)
     cut = rows.groupBy("block").cogroup(ranges.groupBy("block")).applyInArrow(
         _cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string")
     unnamed = docs.where("doc_id is null").select(
