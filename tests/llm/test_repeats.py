@@ -5,6 +5,7 @@ import random
 import pytest
 
 from tillpoint.llm import repeats
+from tillpoint.llm.jobs import repeat_counts
 from tillpoint.llm.repeats import remove_repeats
 
 
@@ -39,7 +40,7 @@ def test_against_brute_force(spark, monkeypatch, block_bytes):
     texts += [texts[5]] * 6 + [None, "", "x" * 49, "x" * 50, "x" * 130, "y" * 200, "x" * 60, shared[4].lower()]
     rng.shuffle(texts)
     docs = list(enumerate(texts)) + [(3, texts[3]), (None, shared[4])]
-    found = remove_repeats(spark.createDataFrame(docs, "doc_id long, text string")).collect()
+    found = repeat_counts(remove_repeats(spark.createDataFrame(docs, "doc_id long, text string"))).collect()
     assert sorted(map(tuple, found), key=str) == brute(docs)
 
 
@@ -59,9 +60,19 @@ def test_common_line_in_different_surroundings_is_spread(spark, monkeypatch):
     make = lambda n: "".join(rng.choices("abcdefgh", k=n))
     line = make(49)
     docs = [(i, make(40) + line + make(40)) for i in range(300)] + [(400 + i, make(30) + line * 4) for i in range(5)]
-    found = remove_repeats(spark.createDataFrame(docs, "doc_id long, text string")).collect()
+    found = repeat_counts(remove_repeats(spark.createDataFrame(docs, "doc_id long, text string"))).collect()
     assert sorted(map(tuple, found), key=str) == brute(docs)
 
 
+def test_cleaned_text_and_removed_ranges(spark):
+    """Made-up texts; the second repeats 60 bytes, the third also half of a two-byte character."""
+    passage = "".join(chr(97 + i * i % 23) for i in range(60))
+    docs = [(1, passage + "é"), (2, "new " + passage + " end"), (3, passage + "è"), (None, passage)]
+    rows = remove_repeats(spark.createDataFrame(docs, "doc_id long, text string")).collect()
+    found = {r["doc_id"]: ([tuple(s) for s in r["removed"]], bytes(r["kept"]), r["text"]) for r in rows}
+    assert found == {1: ([], (passage + "é").encode(), passage + "é"), 2: ([(4, 64)], b"new  end", "new  end"),
+                     3: ([(0, 61)], b"\xa8", "\ufffd"), None: ([], passage.encode(), passage)}
+
+
 def test_empty_table(spark):
     assert remove_repeats(spark.createDataFrame([], "doc_id long, text string")).count() == 0

@@ -24,8 +24,16 @@ def fold(key: str, folds: int) -> Column:
 
 
 def document_repeats(spark: SparkSession, folder: str) -> DataFrame:
-    """What is left of every document without the passages that earlier ones have."""
-    return remove_repeats(read_table(spark, folder, "documents"))
+    """How much of every document earlier ones have, in how many runs, and the digest of the rest."""
+    return repeat_counts(remove_repeats(read_table(spark, folder, "documents")))
+
+
+def repeat_counts(cleaned: DataFrame) -> DataFrame:
+    """Sizes and digest of what ``remove_repeats`` returns."""
+    gone = F.aggregate("removed", F.lit(0).cast("long"), lambda n, s: n + s["stop"] - s["start"])
+    return (cleaned.select("doc_id", "kept", gone.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"))
+                   .select("doc_id", (F.octet_length("kept") + F.col("n_removed")).alias("n_bytes"), "n_removed",
+                           "n_spans", F.sha2("kept", 256).alias("kept_sha256")))
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:

@@ -25,8 +25,6 @@ compared with; rows that repeat an id are not compared with each other.
 
 from __future__ import annotations
 
-import hashlib
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -39,6 +37,7 @@ from tillpoint.llm.words import EXACT_BYTES, hash_spans, mix, text_slices
 LENGTH, ANCHOR = 50, 20
 BLOCK_BYTES, SLICE_BYTES = 16_000_000, 1 << 19
 NAME_STRINGS = 1_000_000
+_SPANS = pa.list_(pa.struct([("start", pa.int32()), ("stop", pa.int32())]))
 _RANGE = "block long, row int, start int, stop int"
 
 
@@ -203,32 +202,31 @@ def _later_copies(shard: pa.Table) -> pa.Table:
 
 
 def _cut(block: pa.Table, ranges: pa.Table) -> pa.Table:
-    """What is left of each document of a block."""
+    """What goes from each document of a block, and what is left."""
     by_row: dict[int, list[tuple[int, int]]] = {}
     for row, a, b in zip(*(ranges[c].to_pylist() for c in ("row", "start", "stop"))):
         by_row.setdefault(row, []).append((a, b))
-    out = []
+    removed, kept = [], []
     block = _numbered(block)
-    for row, (doc, text) in enumerate(zip(block["doc_id"], block["text"])):
-        data = text.as_py().encode()
-        left, end, spans = hashlib.sha256(), 0, 0
-        kept = 0
+    for row, text in enumerate(block["text"]):
+        data, spans = text.as_py().encode(), []
         for a, b in sorted(by_row.get(row, ())):
-            if a > end or not spans:
-                left.update(data[end:a])
-                kept += a - end
-                spans += 1
-            end = max(end, b)
-        left.update(data[end:])
-        kept += len(data) - end
-        out.append((doc.as_py(), len(data), len(data) - kept, spans, left.hexdigest()))
-    names = ("doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256")
-    return pa.table({n: [x[i] for x in out] for i, n in enumerate(names)})
+            if spans and a <= spans[-1]["stop"]:
+                spans[-1]["stop"] = max(spans[-1]["stop"], b)
+            else:
+                spans.append({"start": a, "stop": b})
+        starts, stops = [s["start"] for s in spans], [s["stop"] for s in spans]
+        removed.append(spans)
+        kept.append(b"".join(data[a:b] for a, b in zip([0, *stops], [*starts, len(data)])))
+    return pa.table({"doc_id": block["doc_id"], "removed": pa.array(removed, _SPANS), "kept": pa.array(kept, pa.binary())})
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:
-    """(doc_id, n_bytes, n_removed, n_spans, kept_sha256) for every row of ``docs`` (doc_id, text):
-    how much goes, in how many runs, and the digest of what is left."""
+    """(doc_id, removed, kept, text) for every row of ``docs`` (doc_id, text).
+
+    ``removed`` has the byte ranges (start, stop) that go, in order and apart from each other;
+    ``kept`` is the rest, byte by byte.  ``text`` is the rest as text, where a character that a
+    range parts is replaced by U+FFFD."""
     text = F.coalesce("text", F.lit(""))
     total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = total // BLOCK_BYTES + 1
@@ -250,9 +248,8 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
         lambda texts, known: _send(texts, known, shards), _RANGE + ", shard int, doc_id long, text binary")
     ranges = _spread(sent, shards).groupBy("shard").applyInArrow(_later_copies, _RANGE)
     cut = rows.groupBy("block").cogroup(ranges.groupBy("block")).applyInArrow(
-        _cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string")
+        _cut, "doc_id long, removed array<struct<start int, stop int>>, kept binary")
     unnamed = docs.where("doc_id is null").select(
-        F.lit(None).cast("long").alias("doc_id"), F.octet_length(text).cast("long").alias("n_bytes"),
-        F.lit(0).cast("long").alias("n_removed"), F.lit(0).cast("long").alias("n_spans"),
-        F.sha2(text, 256).alias("kept_sha256"))
-    return cut.unionByName(unnamed)
+        F.lit(None).cast("long").alias("doc_id"), F.array().cast("array<struct<start:int,stop:int>>").alias("removed"),
+        text.cast("binary").alias("kept"))
+    return cut.unionByName(unnamed).withColumn("text", F.make_valid_utf8(F.col("kept").cast("string")))
