@@ -1,9 +1,8 @@
-"""Removing passages that an earlier document already has, by longest previous factors.
+"""Removing passages that an earlier document already has, by sorted suffixes.
 
 A byte goes when a string of ``LENGTH`` bytes that covers it also starts in a document with a
-smaller id.  In suffix order, equal strings stand next to each other; the nearest suffixes before
-and after with a smaller document give the longest earlier match of each position, and where that
-reaches ``LENGTH`` the string is a later copy.
+smaller id.  In suffix order, equal strings stand next to each other, and all but those of the
+smallest document are later copies.
 
 One suffix array over a whole corpus would not fit anywhere, so it is built in shards:
 
@@ -184,8 +183,7 @@ def _later_copies(shard: pa.Table) -> pa.Table:
     for key in keys:
         key = key[order]
         same &= key[1:] == key[:-1]
-    # suffixes that agree on LENGTH bytes: one with a smaller document before or after a suffix
-    # is its previous factor, and there is one unless the suffix has the run's smallest document
+    # of suffixes that agree on LENGTH bytes, only the smallest document's are no copies
     ids = shard["doc_id"].to_numpy()[item[order]]
     first = np.flatnonzero(np.r_[True, ~same])
     smallest = np.repeat(np.minimum.reduceat(ids, first), np.diff(np.r_[first, len(ids)]))
