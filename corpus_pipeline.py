@@ -30,26 +30,36 @@ def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
     return judged.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= CLEAR_LANGUAGE)).select(docs.columns)
 
 
+def numbered(docs: DataFrame) -> DataFrame:
+    """The documents with a written number ``_row``, which tells rows apart whose ids do not."""
+    return stage(docs.withColumn("_row", F.monotonically_increasing_id()))
+
+
 def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one document of each group that shares 80% or more of its word shingles; documents without an id stay."""
-    copies = near_duplicates(docs, percent=COPY_PERCENT).where("not kept").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """Keep one document of each group that shares 80% or more of its word shingles: the one with
+    the smallest id, or any where none has an id."""
+    rows = numbered(docs)
+    groups = near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text"), percent=COPY_PERCENT)
+    groups = rows.select("_row", "doc_id").join(groups.select(F.col("doc_id").alias("_row"), "component_id"), "_row")
+    first = groups.groupBy("component_id").agg(
+        F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row"))["_row"].alias("_row"))
+    return rows.join(first, "_row", "left_semi").select(docs.columns)
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents that contain a benchmark item."""
-    leaks = contained_items(docs, read_table(spark, folder, "benchmark")).select("doc_id").distinct()
-    return docs.join(leaks, "doc_id", "left_anti").select(docs.columns)
+    """Drop documents that contain a benchmark item, with or without an id."""
+    rows = numbered(docs)
+    leaks = contained_items(rows.select(F.col("_row").alias("doc_id"), "text"), read_table(spark, folder, "benchmark"))
+    return rows.join(leaks.select(F.col("doc_id").alias("_row")), "_row", "left_anti").select(docs.columns)
 
 
 def without_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Replace secrets that look live by a mark; widely copied examples stay."""
+    """Replace secrets that look live by a mark, in each row its own; widely copied examples stay."""
     live = F.filter("spans", lambda s: s["live"])
-    found = scan_secrets(docs).select("doc_id", live.alias("_live")).where(F.size("_live") > 0)
-    rows = docs.join(found.dropDuplicates(["doc_id"]), "doc_id", "left")
-    text = F.when(F.col("_live").isNull(), F.col("text")).otherwise(redact(F.col("text"), F.col("_live")))
+    rows = scan_secrets(docs, keep=docs.columns).withColumn("_live", live)
+    text = F.when(F.size("_live") > 0, redact(F.col("text"), F.col("_live"))).otherwise(F.col("text"))
     return rows.withColumn("text", text).withColumn(
-        "n_chars", F.when(F.col("_live").isNull(), F.col("n_chars")).otherwise(F.length("text").cast("long"))
+        "n_chars", F.when(F.size("_live") > 0, F.length("text").cast("long")).otherwise(F.col("n_chars"))
     ).select(docs.columns)
 
 

@@ -20,6 +20,24 @@ def test_copies_that_share_four_fifths_go(spark):
     assert sorted(r["doc_id"] for r in kept.collect()) == [1, 3]
 
 
+def test_rows_without_id_and_with_repeated_ids_are_told_apart(spark, tmp_path):
+    """The passwords are made up for the test."""
+    text = " ".join(f"w{i}" for i in range(40))
+    docs = documents(spark, [(None, text, "a"), (2, text, "a"), (2, text, "a"), (1, "other", "a"), (1, "more", "a")])
+    kept = corpus_pipeline.one_of_each_group(spark, docs, "").collect()
+    assert sorted((r["doc_id"], r["text"]) for r in kept) == [(1, "more"), (1, "other"), (2, text)]
+
+    spark.createDataFrame([(1, text)], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    kept = corpus_pipeline.without_benchmarks(spark, docs, str(tmp_path)).collect()
+    assert sorted((r["doc_id"], r["text"]) for r in kept) == [(1, "more"), (1, "other")]
+
+    docs = documents(spark, [(None, "password=madeup-one1", "a"), (1, "see password=madeup-two2", "a"),
+                             (1, "clean text that stays as it is", "a"), (1, "token=madeup-three3 end", "a")])
+    kept = corpus_pipeline.without_secrets(spark, docs, "").collect()
+    assert sorted((r["doc_id"] or 0, r["text"], r["n_chars"]) for r in kept) == [
+        (0, "[secret]", 8), (1, "[secret] end", 12), (1, "clean text that stays as it is", 30), (1, "see [secret]", 12)]
+
+
 @pytest.mark.parametrize("percent", [60, 80, 85, 95])
 def test_bands_find_pairs_at_the_threshold(percent):
     rows, bands = banding(percent)
