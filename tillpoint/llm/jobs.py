@@ -10,6 +10,7 @@ from tillpoint.llm.chats import maximal_chats
 from tillpoint.llm.contamination import contained_items
 from tillpoint.llm.context_tree import score_texts
 from tillpoint.llm.hamming import nearest_codes, sign_codes
+from tillpoint.llm.infill import restore, to_infill
 from tillpoint.llm.languages import identify, learn
 from tillpoint.llm.mixing import mix_sources
 from tillpoint.llm.near_duplicates import near_duplicates
@@ -91,3 +92,10 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """Ten nearest neighbours by sign codes for every fiftieth embedding, among all of them."""
     codes = sign_codes(read_table(spark, folder, "embeddings"), "vec_id", "embedding")
     return nearest_codes(codes, codes.where(F.col("id") % 50 == 0)).withColumnRenamed("query_id", "vec_id")
+
+
+def document_infill(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document as a fill-in-the-middle text, and the digest of what comes back from it."""
+    made = restore(to_infill(read_table(spark, folder, "documents").select("doc_id", "text")))
+    digests = [F.sha2(F.col(c).cast("binary"), 256).alias(f"{c}_sha256") for c in ("output", "restored")]
+    return made.select("doc_id", "n", "form", "prefix_chars", "middle_chars", *digests)
