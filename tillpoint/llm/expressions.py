@@ -12,3 +12,11 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body`` applied to ``value``, which is worked out once per row, however often and however
     deep inside other lambdas ``body`` uses it."""
     return F.get(F.transform(F.array(value), body), F.lit(0))
+
+
+def unused(name: str, columns: list[str]) -> str:
+    """``name``, with as many underscores before it as it takes to differ from all ``columns``."""
+    taken = {c.lower() for c in columns}
+    while name.lower() in taken:
+        name = "_" + name
+    return name

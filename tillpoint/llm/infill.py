@@ -29,6 +29,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tillpoint.llm.expressions import unused
 from tillpoint.llm.words import SLICE_BYTES, text_slices
 
 MARKS = ("<P>", "<S>", "<M>")
@@ -132,7 +133,8 @@ def to_infill(docs: DataFrame, *, key: str = "doc_id", text: str = "text", seed:
     for mark in MARKS:
         is_plain = is_plain | whole.contains(mark)
     form = F.when(is_plain, PLAIN).when(order % 100 < spm_percent, SPM).otherwise(PSM)
-    rows = docs.select(*kept, whole.alias("_whole"), form.alias("_form"), one.alias("_one"), two.alias("_two"))
+    added = {"_whole": whole, "_form": form, "_one": one, "_two": two}
+    rows = docs.select(*kept, *(c.alias(unused(name, kept)) for name, c in added.items()))
 
     def change(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
