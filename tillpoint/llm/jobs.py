@@ -16,6 +16,8 @@ from tillpoint.llm.mixing import mix_sources
 from tillpoint.llm.near_duplicates import near_duplicates
 from tillpoint.llm.repeats import remove_repeats
 from tillpoint.llm.secrets import KINDS, scan_secrets, span_list
+from tillpoint.llm.staging import stage
+from tillpoint.llm.vector_codes import quantize
 from tillpoint.sources.tables import read_table
 
 
@@ -99,3 +101,19 @@ def document_infill(spark: SparkSession, folder: str) -> DataFrame:
     made = restore(to_infill(read_table(spark, folder, "documents").select("doc_id", "text")))
     digests = [F.sha2(F.col(c).cast("binary"), 256).alias(f"{c}_sha256") for c in ("output", "restored")]
     return made.select("doc_id", "n", "form", "prefix_chars", "middle_chars", *digests)
+
+
+def embedding_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Product quantisation codes of all embeddings, with the error of each and of its label."""
+    return vector_code_table(read_table(spark, folder, "embeddings"))
+
+
+def vector_code_table(vectors: DataFrame) -> DataFrame:
+    """Codes of (vec_id, embedding, label) in hexadecimal digits, their errors, and the digest of the
+    codebooks."""
+    coded, books = quantize(vectors.select("vec_id", "embedding", "label"))
+    coded = stage(coded)
+    totals = coded.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error"))
+    code = F.array_join(F.transform("codes", lambda c: F.lower(F.lpad(F.hex(c), 2, "0"))), "")
+    return coded.join(totals, F.col("label").eqNullSafe(F.col("of")), "left").select(
+        "vec_id", code.alias("code"), "error", "label_error", F.lit(books.digest()).alias("codebooks_sha256"))
