@@ -12,6 +12,7 @@ from tillpoint.llm.context_tree import score_texts
 from tillpoint.llm.hamming import nearest_codes, sign_codes
 from tillpoint.llm.infill import restore, to_infill
 from tillpoint.llm.languages import identify, learn
+from tillpoint.llm.licenses import find_licenses
 from tillpoint.llm.mixing import mix_sources
 from tillpoint.llm.near_duplicates import near_duplicates
 from tillpoint.llm.repeats import remove_repeats
@@ -117,3 +118,20 @@ def vector_code_table(vectors: DataFrame) -> DataFrame:
     code = F.array_join(F.transform("codes", lambda c: F.lower(F.lpad(F.hex(c), 2, "0"))), "")
     return coded.join(totals, F.col("label").eqNullSafe(F.col("of")), "left").select(
         "vec_id", code.alias("code"), "error", "label_error", F.lit(books.digest()).alias("codebooks_sha256"))
+
+
+def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """Licenses that every document names or quotes."""
+    return license_labels(find_licenses(read_table(spark, folder, "documents").select("doc_id", "text")))
+
+
+def license_labels(found: DataFrame) -> DataFrame:
+    """Numbers, first and last place, and labels of what ``find_licenses`` returns."""
+    def labels(*places: str) -> Column:
+        every = F.concat(*(F.transform(p, lambda x: x["label"]) for p in places))
+        return F.array_join(F.array_sort(F.array_distinct(every)), ",")
+
+    starts = F.transform("phrases", lambda p: p["start"].cast("long"))
+    return found.select("doc_id", "n_words", F.size("phrases").cast("long").alias("n_base"), F.array_min(starts).alias("first_word"),
+                        F.array_max(starts).alias("last_word"), labels("phrases").alias("base_labels"),
+                        labels("phrases", "licenses").alias("labels"), "score")
