@@ -2,6 +2,7 @@
 import hashlib
 import random
 
+import numpy as np
 import pytest
 
 from tillpoint.llm import repeats
@@ -47,7 +48,8 @@ def test_against_brute_force(spark, monkeypatch, block_bytes):
 def test_common_line_in_different_surroundings_is_spread(spark, monkeypatch):
     """Made-up texts around one line: no task sorts most of the strings."""
     monkeypatch.setattr(repeats, "BLOCK_BYTES", 4_000)
-    monkeypatch.setattr(repeats, "NAME_STRINGS", 200, raising=False)
+    monkeypatch.setattr(repeats, "NAME_STRINGS", 200)
+    monkeypatch.setattr(repeats, "SHARD_STRINGS", 1_000)
     sort = repeats._later_copies
 
     def bounded(shard):
@@ -76,3 +78,16 @@ def test_cleaned_text_and_removed_ranges(spark):
 
 def test_empty_table(spark):
     assert remove_repeats(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_factors_against_all_pairs():
+    """Sorted made-up strings with few letters, so that many begin alike."""
+    rng = random.Random(7)
+    strings = sorted("".join(rng.choices("ab", k=50)) if rng.random() < 0.6 else "ab" * 25 for _ in range(200))
+    ids = [rng.randrange(40) for _ in strings]
+    alike = lambda a, b: next((i for i, (x, y) in enumerate(zip(a, b)) if x != y), 50)
+    keys = [np.array([int.from_bytes(s[k:k + 8].encode()) for s in strings], np.uint64) for k in repeats._PLACES]
+    common = repeats._common(keys)
+    assert common.tolist() == [0, *map(alike, strings, strings[1:])]
+    want = [max((alike(s, t) for t, j in zip(strings, ids) if j < i), default=0) for s, i in zip(strings, ids)]
+    assert repeats.previous_factors(np.array(ids), common).tolist() == want

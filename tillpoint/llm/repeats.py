@@ -1,8 +1,9 @@
-"""Removing passages that an earlier document already has, by sorted suffixes.
+"""Removing passages that an earlier document already has, by longest previous factors.
 
 A byte goes when a string of ``LENGTH`` bytes that covers it also starts in a document with a
-smaller id.  In suffix order, equal strings stand next to each other, and all but those of the
-smallest document are later copies.
+smaller id.  Sorted suffixes tell: the nearest suffixes of earlier documents before and after a
+suffix in that order have the longest beginnings in common with it.  Where one of the two is
+``LENGTH`` bytes long, the string is a later copy.
 
 One suffix array over a whole corpus would not fit anywhere, so it is built in shards:
 
@@ -12,14 +13,18 @@ One suffix array over a whole corpus would not fit anywhere, so it is built in s
 2. Runs of strings with one name go, as text, to the shard of their name.  Documents are handled in
    blocks of about ``BLOCK_BYTES``, and a block sends equal runs once, for their first document,
    so a passage costs one run for each block, however many documents have it.
-   A name with more than ``NAME_STRINGS`` strings, such as that of a line which many documents have
-   in different surroundings, is spread: its strings go one by one to the shard of their own hash.
-3. Each shard sorts its suffixes and returns what to remove.
+   A name that may have more than ``NAME_STRINGS`` strings, such as that of a line which many
+   documents have in different surroundings, is spread: its strings go one by one to the shard of
+   their own hash.
+3. Each shard sorts its suffixes and returns what to remove.  There is one shard for every
+   ``SHARD_STRINGS`` bytes of text, so even if all strings went to the shards, none would hold
+   many more than that.
 
 Whole copies of an earlier text are told by their SHA-256 beforehand: all of such a text goes, and
 it takes no part in the rest.  Other strings are compared byte by byte.  A null text counts as empty.
 Documents shorter than ``LENGTH`` stay whole.  Rows without an id are neither removed from nor
-compared with; rows that repeat an id are not compared with each other.
+compared with; rows that repeat an id are not compared with each other.  An empty table gives an
+empty result.
 """
 
 from __future__ import annotations
@@ -35,7 +40,9 @@ from tillpoint.llm.words import EXACT_BYTES, hash_spans, mix, text_slices
 
 LENGTH, ANCHOR = 50, 20
 BLOCK_BYTES, SLICE_BYTES = 16_000_000, 1 << 19
-NAME_STRINGS = 1_000_000
+NAME_STRINGS, SHARD_STRINGS = 100_000, 500_000
+_ROUNDED = 64
+_PLACES = (*range(0, LENGTH - 8, 8), LENGTH - 8)  # eight bytes from each of these make up a string
 _SPANS = pa.list_(pa.struct([("start", pa.int32()), ("stop", pa.int32())]))
 _RANGE = "block long, row int, start int, stop int"
 
@@ -67,7 +74,8 @@ def _numbered(block: pa.Table) -> pa.Table:
 
 
 def _names(block: pa.Table, copies: pa.Table) -> pa.Table:
-    """Distinct names of a block, how many strings have them, and whether several documents do."""
+    """Distinct names of a block, with ``load``: twice the number of strings that have them, in whole
+    ``_ROUNDED`` (mostly 0, which takes little room), and one more if several documents do."""
     names, owners, strings = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
     rest = block.filter(pc.invert(pc.is_in(block["digest"], copies["digest"].combine_chunks())))
     ids = rest["doc_id"].to_numpy()
@@ -81,15 +89,26 @@ def _names(block: pa.Table, copies: pa.Table) -> pa.Table:
     names, owners, strings = names[order], owners[order], np.concatenate(strings)[order]
     first = np.flatnonzero(np.r_[True, names[1:] != names[:-1]][:len(names)])
     several = np.minimum.reduceat(owners, first) != np.maximum.reduceat(owners, first) if len(first) else first > 0
+    strings = np.add.reduceat(strings, first) if len(first) else strings
     return pa.table({"block": pa.array(np.full(len(first), block["block"][0].as_py())),
-                     "name": names[first].view(np.int64), "several": several,
-                     "strings": np.add.reduceat(strings, first) if len(first) else strings})
+                     "name": names[first].view(np.int64), "load": strings // _ROUNDED * 2 + several})
 
 
 def _column(table: pa.Table, name: str) -> pa.Array:
     return pa.concat_arrays(table[name].chunks) if len(table) else pa.array([], table[name].type)
 
 
+def _pieces(data: np.ndarray, start: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of many spans one after another, and their offsets, gathered slice by slice."""
+    ends = np.r_[0, np.cumsum(lengths)]
+    out, a = np.empty(ends[-1], np.uint8), 0
+    while a < len(start):
+        b = max(a + 1, int(np.searchsorted(ends, ends[a] + SLICE_BYTES, "right")) - 1)
+        out[ends[a]:ends[b]] = data[np.repeat(start[a:b] - ends[a:b], lengths[a:b]) + np.arange(ends[a], ends[b])]
+        a = b
+    return out, ends
+
+
 def _send(block: pa.Table, shared: pa.Table, shards: int) -> pa.Table:
     """Runs with shared names: each distinct one as text for its first document; for the others,
     which copy that one, and for whole copies, what to remove (``text`` is null).  Texts of names
@@ -118,10 +137,8 @@ def _send(block: pa.Table, shared: pa.Table, shards: int) -> pa.Table:
     leader = ids[row][np.flatnonzero(new)][np.cumsum(new) - 1]
     leads = ids[row] == leader
     lengths = np.where(leads, size + LENGTH - 1, 0)
-    ends = np.cumsum(lengths)
-    picked = np.repeat(start - (ends - lengths), lengths) + np.arange(ends[-1] if len(ends) else 0)
-    texts = pa.Array.from_buffers(pa.large_binary(), len(name), [
-        None, pa.py_buffer(np.r_[0, ends].astype(np.int64)), pa.py_buffer(np.concatenate(whole)[picked])])
+    pieces, ends = _pieces(np.concatenate(whole), start, lengths)
+    texts = pa.Array.from_buffers(pa.large_binary(), len(name), [None, pa.py_buffer(ends.astype(np.int64)), pa.py_buffer(pieces)])
     texts = pc.if_else(pa.array(leads), texts, pa.scalar(None, pa.large_binary())).cast(pa.binary())
     stop = place + size + LENGTH - 1
     # copies next to each other in a document become one range
@@ -159,6 +176,40 @@ def _spread(sent: DataFrame, shards: int) -> DataFrame:
                 .drop("shift"))
 
 
+def _common(keys: list[np.ndarray]) -> np.ndarray:
+    """Bytes, up to ``LENGTH``, that each sorted suffix has in common with the one before it."""
+    common, open_ = np.zeros(len(keys[0]), np.uint8), np.ones(len(keys[0]), bool)
+    open_[:1] = False
+    for place, key in zip(_PLACES, keys):
+        differ = key ^ np.r_[key[:1], key[:-1]]
+        same = np.full(len(key), 8, np.uint8)
+        for byte in range(8):
+            same -= differ >> np.uint64(8 * byte) > 0
+        common[open_] = place + same[open_]
+        open_ &= differ == 0
+    return common
+
+
+def previous_factors(ids: np.ndarray, common: np.ndarray) -> np.ndarray:
+    """Longest beginning that each of the sorted suffixes has in common with one of a smaller id.
+
+    ``common`` is what each has in common with the one before it.  A suffix looks back to the nearest
+    smaller id by jumps: where the one it looks at is no smaller, it goes on from where that one looks."""
+    longest = np.zeros(len(ids), np.uint8)
+    for back in (False, True):
+        own = ids[::-1] if back else ids
+        least = np.r_[0, common[:0:-1]].astype(np.uint8) if back else common.copy()
+        at, todo = np.arange(len(own)) - 1, np.arange(1, len(own))
+        while len(todo):
+            seen = at[todo]
+            todo = todo[(seen >= 0) & (own[seen] >= own[todo])]
+            seen = at[todo]
+            least[todo], at[todo] = np.minimum(least[todo], least[seen]), at[seen]
+        found = np.where(at >= 0, least, 0)
+        longest = np.maximum(longest, found[::-1] if back else found)
+    return longest
+
+
 def _later_copies(shard: pa.Table) -> pa.Table:
     """Suffix order of the shard's strings; ranges of those that an earlier document has, and the
     ranges that were known before."""
@@ -171,24 +222,17 @@ def _later_copies(shard: pa.Table) -> pa.Table:
     offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset:texts.offset + len(texts) + 1]
     data = np.frombuffer(texts.buffers()[2], np.uint8)[offsets[0]:offsets[-1]]
     sizes = np.diff(offsets) - LENGTH + 1
-    item = np.repeat(np.arange(len(sizes)), sizes)
+    item = np.repeat(np.arange(len(sizes), dtype=np.int32), sizes)
     shift = np.arange(len(item)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
     at = (offsets[:-1] - offsets[0])[item] + shift
     eight = np.zeros(len(data) - 7, np.uint64)
     for k in range(8):
         eight = eight << np.uint64(8) | data[k:len(data) - 7 + k]
-    keys = [eight[at + k] for k in (*range(0, LENGTH - 8, 8), LENGTH - 8)]
-    order = np.lexsort(keys[::-1])
-    same = np.ones(len(order) - 1, bool)
-    for key in keys:
-        key = key[order]
-        same &= key[1:] == key[:-1]
-    # of suffixes that agree on LENGTH bytes, only the smallest document's are no copies
-    ids = shard["doc_id"].to_numpy()[item[order]]
-    first = np.flatnonzero(np.r_[True, ~same])
-    smallest = np.repeat(np.minimum.reduceat(ids, first), np.diff(np.r_[first, len(ids)]))
-    copied = np.zeros(len(item), bool)
-    copied[order] = ids > smallest
+    order = np.lexsort([eight[at + k] for k in reversed(_PLACES)])
+    factor = np.empty(len(item), np.uint8)
+    common = _common([eight[at[order] + k] for k in _PLACES])
+    factor[order] = previous_factors(shard["doc_id"].to_numpy()[item[order]], common)
+    copied = factor >= LENGTH
     begins = np.flatnonzero(copied & np.r_[True, ~copied[:-1] | (item[1:] != item[:-1])])
     ends = np.flatnonzero(copied & np.r_[~copied[1:] | (item[1:] != item[:-1]), True])
     owner = item[begins]
@@ -235,13 +279,14 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     copies = (long.join(long.groupBy("sha").agg(F.min("doc_id").alias("first")), "sha")
                   .where("doc_id > first").select("block", "digest"))
     names = rows.groupBy("block").cogroup(copies.groupBy("block")).applyInArrow(
-        _names, "block long, name long, several boolean, strings long")
+        _names, "block long, name long, load long")
     same = W.partitionBy("name")
-    shared = (names.withColumn("shared", (F.count("*").over(same) > 1) | F.col("several"))
-                   .withColumn("spread", F.sum("strings").over(same) > NAME_STRINGS)
+    strings = (F.sum(F.shiftright("load", 1)).over(same) + F.count("*").over(same)) * _ROUNDED
+    shared = (names.withColumn("shared", (F.count("*").over(same) > 1) | (F.col("load") % 2 == 1))
+                   .withColumn("spread", strings > NAME_STRINGS)
                    .where("shared").select("block", "name", "spread", F.lit(None).cast("long").alias("digest")))
     shared = shared.unionByName(copies, allowMissingColumns=True)
-    shards = blocks * 4
+    shards = total // SHARD_STRINGS + 1
     sent = rows.groupBy("block").cogroup(shared.groupBy("block")).applyInArrow(
         lambda texts, known: _send(texts, known, shards), _RANGE + ", shard int, doc_id long, text binary")
     ranges = _spread(sent, shards).groupBy("shard").applyInArrow(_later_copies, _RANGE)
