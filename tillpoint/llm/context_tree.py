@@ -36,8 +36,8 @@ from tillpoint.llm.staging import stage
 from tillpoint.llm.words import hash_spans, text_slices, word_spans
 
 DEPTH, BRANCH = 5, 3
-BLOCK_BYTES = 32_000_000
-WEIGHED_ROWS = 100_000
+BLOCK_BYTES, SLICE_BYTES = 32_000_000, 1 << 19
+WEIGHED_ROWS, TALLIED_ROWS = 100_000, 500_000
 _U = np.uint64
 _LOWER = np.arange(256, dtype=_U)
 _LOWER[65:91] += _U(32)
@@ -205,26 +205,36 @@ def _context_prices(counts: DataFrame) -> DataFrame:
 
 def _tally(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
     """Distinct keys of all parts (keys, numbers) in order, with the sums of their numbers."""
-    distinct, at = np.unique(np.concatenate([keys for keys, _ in parts]), return_inverse=True)
-    return distinct, np.bincount(at, np.concatenate([n for _, n in parts]), len(distinct)).astype(np.int64)
+    keys, n = (np.concatenate(x) for x in zip(*parts))
+    order = np.argsort(keys, kind="stable")
+    keys, n = keys[order], n[order]
+    first = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]][:len(keys)])
+    return keys[first], np.add.reduceat(n, first) if len(first) else n
+
+
+def _add(parts: list[tuple[np.ndarray, np.ndarray]], part: tuple[np.ndarray, np.ndarray]) -> None:
+    """Keep one more part; small ones are summed up before they take much room."""
+    parts.append(part)
+    if sum(len(keys) for keys, _ in parts[1:]) > max(len(parts[0][0]), TALLIED_ROWS):
+        parts[:] = [_tally(parts)]
 
 
 def _trained(keys: np.ndarray, train: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Distinct keys with how often they occur where ``train`` is set."""
     found, n = np.unique(keys[train], return_counts=True)
     others = np.unique(keys[~train])
-    return _tally([(found, n), (others, np.zeros(len(others)))])
+    return _tally([(found, n), (others, np.zeros(len(others), np.int64))])
 
 
 def _ask(block: pa.Table) -> pa.Table:
     """Distinct words and contexts of a block with their number in its training texts."""
-    words, contexts = [], []
+    words, contexts = ([(np.zeros(0, _U), np.zeros(0, np.int64))] for _ in range(2))
     train = block["train"].combine_chunks().to_numpy(zero_copy_only=False).astype(bool)
-    for first, data, offsets in text_slices(block["text"].combine_chunks()):
+    for first, data, offsets in text_slices(block["text"].combine_chunks(), SLICE_BYTES):
         flags = train[first:first + len(offsets) - 1]
         starts, ends, firsts = word_spans(data, offsets)
-        words.append(_trained(hash_spans(data, starts, ends), np.repeat(flags, np.diff(firsts))))
-        contexts.append(_trained(context_codes(data, offsets)[0], np.repeat(flags, np.diff(offsets) + 1)))
+        _add(words, _trained(hash_spans(data, starts, ends), np.repeat(flags, np.diff(firsts))))
+        _add(contexts, _trained(context_codes(data, offsets)[0], np.repeat(flags, np.diff(offsets) + 1)))
     tables = []
     for context, parts in ((False, words), (True, contexts)):
         keys, n = _tally(parts)
@@ -233,6 +243,30 @@ def _ask(block: pa.Table) -> pa.Table:
     return pa.concat_tables(tables)
 
 
+def _judge(texts: pa.Table, answers: pa.Table) -> pa.Table:
+    """Numbers of words, and log probabilities under both models, of a block's texts."""
+    context = answers["context"].to_numpy()
+    keys, values = answers["key"].to_numpy().view(_U), answers["value"].to_numpy()
+    lists = []
+    for part in (np.flatnonzero(~context), np.flatnonzero(context)):
+        part = part[np.argsort(keys[part])]
+        lists.append((keys[part], values[part]))
+    (words, n), (codes, price) = lists
+    parts = [np.zeros((4, 0))]
+    for _, data, offsets in text_slices(texts["text"].combine_chunks(), SLICE_BYTES):
+        starts, ends, firsts = word_spans(data, offsets)
+        count = n[np.searchsorted(words, hash_spans(data, starts, ends))] if len(starts) else np.zeros(0)
+        sums = [np.r_[0, np.cumsum(x)][firsts] for x in (np.log10(count + 1), count > 0)]
+        found, begins = context_codes(data, offsets)
+        score = np.add.reduceat(price[np.searchsorted(codes, found)], begins)
+        parts.append(np.stack([np.diff(firsts), np.diff(sums[1]), np.diff(sums[0]), score]))
+    tokens, seen, logs, score = np.concatenate(parts, axis=1)
+    vocabulary = np.zeros(len(tokens), np.int64)
+    vocabulary[:1] = np.count_nonzero(answers["first"].to_numpy() & (values > 0))
+    return pa.table({"id": texts["id"], "train": texts["train"], "words": tokens.astype(np.int64),
+                     "seen": seen.astype(np.int64), "logs": logs, "score": score, "vocabulary": vocabulary})
+
+
 def score_texts(docs: DataFrame, *, key: str = "doc_id", text: str = "text", train: str = "train") -> DataFrame:
     """(key, train, n_tokens, n_known, train_tokens, base_score, score) for every row; rows whose
     ``train`` column is true are what both models learn from."""
@@ -248,31 +282,9 @@ def score_texts(docs: DataFrame, *, key: str = "doc_id", text: str = "text", tra
     prices = _context_prices(stage(contexts.groupBy("key").agg(F.sum("n").alias("n"))))
     contexts = contexts.join(prices, "key").select("block", "context", "key", F.col("price").alias("value"), F.lit(False).alias("first"))
 
-    def judge(texts: pa.Table, answers: pa.Table) -> pa.Table:
-        context = answers["context"].to_numpy()
-        keys, values = answers["key"].to_numpy().view(_U), answers["value"].to_numpy()
-        lists = []
-        for part in (np.flatnonzero(~context), np.flatnonzero(context)):
-            part = part[np.argsort(keys[part])]
-            lists.append((keys[part], values[part]))
-        (words, n), (codes, price) = lists
-        parts = [np.zeros((4, 0))]
-        for _, data, offsets in text_slices(texts["text"].combine_chunks()):
-            starts, ends, firsts = word_spans(data, offsets)
-            count = n[np.searchsorted(words, hash_spans(data, starts, ends))] if len(starts) else np.zeros(0)
-            sums = [np.r_[0, np.cumsum(x)][firsts] for x in (np.log10(count + 1), count > 0)]
-            found, begins = context_codes(data, offsets)
-            score = np.add.reduceat(price[np.searchsorted(codes, found)], begins)
-            parts.append(np.stack([np.diff(firsts), np.diff(sums[1]), np.diff(sums[0]), score]))
-        tokens, seen, logs, score = np.concatenate(parts, axis=1)
-        vocabulary = np.zeros(len(tokens), np.int64)
-        vocabulary[:1] = np.count_nonzero(answers["first"].to_numpy() & (values > 0))
-        return pa.table({"id": texts["id"], "train": texts["train"], "words": tokens.astype(np.int64),
-                         "seen": seen.astype(np.int64), "logs": logs, "score": score, "vocabulary": vocabulary})
-
     kind = rows.schema["id"].dataType.simpleString()
     judged = stage(rows.groupBy("block").cogroup(words.unionByName(contexts).groupBy("block")).applyInArrow(
-        judge, f"id {kind}, train boolean, words long, seen long, logs double, score double, vocabulary long"))
+        _judge, f"id {kind}, train boolean, words long, seen long, logs double, score double, vocabulary long"))
     sums = judged.agg(F.count_if("train"), F.sum(F.when(F.col("train"), F.col("words") + 1)), F.sum("vocabulary")).first()
     texts, tokens, vocabulary = (x or 0 for x in sums)
     smoothed = tokens + vocabulary + (texts > 0) + 1
