@@ -24,11 +24,16 @@ def stage(df: DataFrame) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
-def release(spark: SparkSession) -> int:
-    """Remove the tables staged by this process; returns how many."""
-    done = 0
-    while _made:
-        target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(_made.pop())
+def staged() -> list[str]:
+    """The tables staged by this process, oldest first."""
+    return list(_made)
+
+
+def release(spark: SparkSession, tables: list[str] | None = None) -> int:
+    """Remove these, or all, tables staged by this process; returns how many."""
+    gone = [t for t in staged() if tables is None or t in tables]
+    for table in gone:
+        _made.remove(table)
+        target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(table)
         target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(target, True)
-        done += 1
-    return done
+    return len(gone)
