@@ -15,7 +15,7 @@ One suffix array over a whole corpus would not fit anywhere, so it is built in s
    so a passage costs one run for each block, however many documents have it.
    A name that may have more than ``NAME_STRINGS`` strings, such as that of a line which many
    documents have in different surroundings, is spread: its strings go one by one to the shard of
-   their own hash.
+   their own hash, equal ones again once for each block.
 3. Each shard sorts its suffixes and returns what to remove.  There is one shard for every
    ``SHARD_STRINGS`` bytes of text, so even if all strings went to the shards, none would hold
    many more than that.
@@ -109,16 +109,33 @@ def _pieces(data: np.ndarray, start: np.ndarray, lengths: np.ndarray) -> tuple[n
     return out, ends
 
 
+def _for_first(name: np.ndarray, content: np.ndarray, ids: np.ndarray) -> np.ndarray:
+    """Whether each run belongs to the first document that has an equal one."""
+    order = np.lexsort((ids, content, name))
+    new = np.r_[True, (name[order][1:] != name[order][:-1]) | (content[order][1:] != content[order][:-1])][:len(name)]
+    out = np.empty(len(name), bool)
+    out[order] = ids[order] == ids[order][np.flatnonzero(new)][np.cumsum(new) - 1]
+    return out
+
+
+def _hashes(data: np.ndarray, start: np.ndarray) -> np.ndarray:
+    """Hash of the string at each start."""
+    out, step = np.empty(len(start), np.int64), SLICE_BYTES // LENGTH
+    for a in range(0, len(start), step):
+        pieces, ends = _pieces(data, start[a:a + step], np.full(len(start[a:a + step]), LENGTH))
+        out[a:a + step] = hash_spans(pieces, ends[:-1], ends[1:], EXACT_BYTES).view(np.int64)
+    return out
+
+
 def _send(block: pa.Table, shared: pa.Table, shards: int) -> pa.Table:
     """Runs with shared names: each distinct one as text for its first document; for the others,
-    which copy that one, and for whole copies, what to remove (``text`` is null).  Texts of names
-    to be spread have no shard yet."""
+    which copy that one, and for whole copies, what to remove (``text`` is null)."""
     here = block["block"][0].as_py()
     block = _numbered(block)
     is_copy = pc.is_in(block["digest"], _column(shared, "digest").drop_null())
     copies, block = block.filter(is_copy), block.filter(pc.invert(is_copy))
     wanted = np.sort(_column(shared, "name").drop_null().to_numpy().view(np.uint64))
-    spread = _column(shared.filter(pc.fill_null(shared["spread"], False)), "name").to_numpy().view(np.uint64)
+    spread = _column(shared.filter(pc.fill_null(shared["spread"], False)), "name").to_numpy()
     ids, numbers = block["doc_id"].to_numpy(), block["row"].to_numpy()
     found, whole, base = [], [np.zeros(0, np.uint8)], 0
     for first, data, offsets in text_slices(_column(block, "text"), SLICE_BYTES):
@@ -131,14 +148,18 @@ def _send(block: pa.Table, shared: pa.Table, shards: int) -> pa.Table:
         whole.append(data)
         base += len(data)
     name, content, start, size, row, place = np.concatenate(found, axis=1) if found else np.zeros((6, 0), np.int64)
-    order = np.lexsort((ids[row], content, name))
-    name, content, start, size, row, place = (x[order] for x in (name, content, start, size, row, place))
-    new = np.r_[True, (name[1:] != name[:-1]) | (content[1:] != content[:-1])][:len(name)]
-    leader = ids[row][np.flatnonzero(new)][np.cumsum(new) - 1]
-    leads = ids[row] == leader
+    data = np.concatenate(whole)
+    leads = _for_first(name, content, ids[row])
+    # strings of a name to be spread are told apart one by one, and equal ones are sent once too
+    cut = np.flatnonzero(leads & np.isin(name, spread))
+    item, shift = np.repeat(cut, size[cut]), np.arange(size[cut].sum()) - np.repeat(np.cumsum(size[cut]) - size[cut], size[cut])
+    strings = _hashes(data, start[item] + shift)
+    start, row, place, size, key, leads = (np.r_[np.delete(x, cut), y] for x, y in (
+        (start, start[item] + shift), (row, row[item]), (place, place[item] + shift), (size, np.ones(len(item), np.int64)),
+        (name, strings), (leads, _for_first(strings, strings, ids[row[item]]))))
     lengths = np.where(leads, size + LENGTH - 1, 0)
-    pieces, ends = _pieces(np.concatenate(whole), start, lengths)
-    texts = pa.Array.from_buffers(pa.large_binary(), len(name), [None, pa.py_buffer(ends.astype(np.int64)), pa.py_buffer(pieces)])
+    pieces, ends = _pieces(data, start, lengths)
+    texts = pa.Array.from_buffers(pa.large_binary(), len(start), [None, pa.py_buffer(ends.astype(np.int64)), pa.py_buffer(pieces)])
     texts = pc.if_else(pa.array(leads), texts, pa.scalar(None, pa.large_binary())).cast(pa.binary())
     stop = place + size + LENGTH - 1
     # copies next to each other in a document become one range
@@ -148,8 +169,7 @@ def _send(block: pa.Table, shared: pa.Table, shards: int) -> pa.Table:
     first = np.flatnonzero(~joined)
     last = np.r_[first[1:], len(row)][:len(first)] - 1
     kept = order[first]
-    named = name[kept].view(np.uint64)
-    shard = np.where(np.isin(named, spread), -1, (mix(named) % np.uint64(shards)).astype(np.int64))
+    shard = (mix(key[kept].view(np.uint64)) % np.uint64(shards)).astype(np.int64)
     shard = np.where(leads[first], shard, numbers[row[first]] % shards).astype(np.int32)
     runs = _table(here, numbers[row[first]], place[first], stop[last], shard, ids[row[first]], texts.take(pa.array(kept)))
     sizes = pc.binary_length(copies["text"]).to_numpy()
@@ -165,17 +185,6 @@ def _table(block: int, row: np.ndarray, start: np.ndarray, stop: np.ndarray, sha
                      "stop": stop.astype(np.int32), "shard": shard, "doc_id": doc_id, "text": text})
 
 
-def _spread(sent: DataFrame, shards: int) -> DataFrame:
-    """Texts without a shard, cut into their strings, each for the shard of its hash."""
-    alone = F.col("shard") < 0
-    shifts = F.when(alone, F.sequence(F.lit(0), F.octet_length("text") - LENGTH)).otherwise(F.array(F.lit(0)))
-    string = F.when(alone, F.substring("text", F.col("shift") + 1, F.lit(LENGTH))).otherwise(F.col("text"))
-    own = F.pmod(F.xxhash64("text"), F.lit(shards)).cast("int")
-    return (sent.withColumn("shift", F.explode(shifts)).withColumn("text", string)
-                .withColumns({"start": F.col("start") + F.col("shift"), "shard": F.when(alone, own).otherwise(F.col("shard"))})
-                .drop("shift"))
-
-
 def _common(keys: list[np.ndarray]) -> np.ndarray:
     """Bytes, up to ``LENGTH``, that each sorted suffix has in common with the one before it."""
     common, open_ = np.zeros(len(keys[0]), np.uint8), np.ones(len(keys[0]), bool)
@@ -289,7 +298,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     shards = total // SHARD_STRINGS + 1
     sent = rows.groupBy("block").cogroup(shared.groupBy("block")).applyInArrow(
         lambda texts, known: _send(texts, known, shards), _RANGE + ", shard int, doc_id long, text binary")
-    ranges = _spread(sent, shards).groupBy("shard").applyInArrow(_later_copies, _RANGE)
+    ranges = sent.groupBy("shard").applyInArrow(_later_copies, _RANGE)
     cut = rows.groupBy("block").cogroup(ranges.groupBy("block")).applyInArrow(
         _cut, "doc_id long, removed array<struct<start int, stop int>>, kept binary")
     unnamed = docs.where("doc_id is null").select(
