@@ -11,12 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillpoint.plans import analytics, dashboard, identity, ml, profiling, quality, reports
-from tillpoint.plans.load import etl_load_job, load_from_csv, published_clean, published_star
+from tillpoint.plans.increment import load_feed
+from tillpoint.plans.load import ensure_warehouse, etl_load_job, load_from_csv, published_clean, published_star
 from tillpoint.plans.star import StarSchema
 from tillpoint.schema import DATA_COLUMNS, ORDER_COLUMN
 from tillpoint.sources import csv_export
 from tillpoint.sources.tables import read_retail_feed, read_retail_raw, read_table, spread_files, table_path
-from tillpoint.sources.warehouse import input_fingerprint, shared_folder
+from tillpoint.sources.warehouse import continue_version, current_version, input_fingerprint, read_published, shared_folder
 from tillpoint.streaming import feed
 
 
@@ -361,6 +362,18 @@ def feed_customer_upsert_job(spark: SparkSession, folder: str) -> DataFrame:
     return feed.upsert_customers(customers, feed.feed_customer_totals(current))
 
 
+def warehouse_feed_load_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The fact after the feed is added to the published warehouse, in a warehouse of its own that
+    continues the published one."""
+    version = current_version(spark, ensure_warehouse(spark, folder))
+    name = f"{version.rsplit('/v=', 1)[1]}-{input_fingerprint(spark, [table_path(folder, 'retail_feed')])}"
+    target = shared_folder(spark, f"feed-warehouse-{name}")
+    if current_version(spark, target) is None:
+        continue_version(spark, version, target)
+    load_feed(spark, target, read_retail_feed(spark, folder))
+    return read_published(spark, target)["fact_transactions"]
+
+
 # ---- entity resolution ---------------------------------------------------------------------
 
 def customer_identity_resolution_job(spark: SparkSession, folder: str) -> DataFrame:

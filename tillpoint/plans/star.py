@@ -86,6 +86,11 @@ def dim_products(clean: DataFrame) -> DataFrame:
                   F.sum(qty).alias("total_units_sold"),
                   F.avg("Ratings").alias("avg_rating"),
                   F.sum("Total_Amount").alias("total_revenue")])
+    return rank_products(dim)
+
+
+def rank_products(dim: DataFrame) -> DataFrame:
+    """The product dimension from keys, names and sales measures: adds ranks and tiers."""
     by_category = Window.partitionBy("Product_Category").orderBy(F.desc("total_revenue"))
     by_price = Window.orderBy(F.col("avg_unit_price").asc_nulls_first(), "product_id")
     dim = (dim.withColumn("rating_tier", rating_tier("avg_rating"))

@@ -7,6 +7,9 @@ complete load: a failed load leaves the previous version current, and a rerun re
 content instead of adding rows.  A load removes the version it replaces if the same process
 wrote it; other old versions are left for a retention job.
 
+A version can continue earlier ones: beside its own rows of a table, ``_earlier/<table>`` names the
+folders whose rows it takes over, so adding a few rows doesn't rewrite a large table.
+
 ``publish_jdbc`` writes the same tables to a relational database in 10,000-row batches,
 replacing earlier content (Spark's JDBC writer in overwrite mode).
 """
@@ -56,6 +59,39 @@ def current_version(spark: SparkSession, target: str) -> str | None:
     return f"{target.rstrip('/')}/v={max(commits)}" if commits else None
 
 
+def new_stamp(after: str | None = None) -> str:
+    """Name of a new version: the time in milliseconds, but later than the version folder ``after``."""
+    last = int(after.rsplit("/v=", 1)[1].split("-")[0]) if after else 0
+    return f"{max(int(time.time() * 1000), last + 1):015d}-{uuid.uuid4().hex[:12]}"
+
+
+def table_folders(spark: SparkSession, root: str, name: str) -> list[str]:
+    """The folders that hold a table's rows in the version ``root``: its own, if any, and those that
+    it takes over."""
+    names = _list_names(spark, f"{root}/_earlier")
+    earlier = [r["folder"] for r in spark.read.json(f"{root}/_earlier/{name}").collect()] if name in names else []
+    return earlier + [f"{root}/{name}"] * (name in _list_names(spark, root))
+
+
+def take_over(spark: SparkSession, root: str, name: str, folders: list[str]) -> None:
+    """Make the rows in ``folders`` part of the version ``root``."""
+    spark.createDataFrame([(f,) for f in folders], "folder string").coalesce(1).write.json(f"{root}/_earlier/{name}")
+
+
+def commit(spark: SparkSession, target: str, root: str) -> None:
+    """Make the written version ``root`` the current one."""
+    _touch(spark, f"{target.rstrip('/')}/{COMMITS}/{root.rsplit('/v=', 1)[1]}")
+
+
+def continue_version(spark: SparkSession, version: str, target: str) -> str:
+    """Publish the tables of another warehouse's ``version`` under ``target`` without copying them."""
+    root = f"{target.rstrip('/')}/v={new_stamp()}"
+    for name in PUBLISH_ORDER:
+        take_over(spark, root, name, table_folders(spark, version, name))
+    commit(spark, target, root)
+    return root
+
+
 def publish_star(spark: SparkSession, tables: dict[str, DataFrame], target: str,
                  *, run_id: str | None = None) -> str:
     """Write the five tables as a new version (dimensions first, fact last), then commit it.
@@ -80,7 +116,7 @@ def read_published(spark: SparkSession, target: str) -> dict[str, DataFrame]:
         raise FileNotFoundError(f"no published warehouse under {target}")
     key = (spark.sparkContext.applicationId, root)
     if key not in _OPENED:
-        _OPENED[key] = {name: spark.read.schema(table_schema(name)).parquet(f"{root}/{name}")
+        _OPENED[key] = {name: spark.read.schema(table_schema(name)).parquet(*table_folders(spark, root, name))
                         for name in PUBLISH_ORDER}
     return dict(_OPENED[key])
 
