@@ -46,6 +46,11 @@ def _null_if_token(value: Column) -> Column:
     return F.when(value.isin(*NULL_TOKENS), F.lit(None).cast("string")).otherwise(value)
 
 
+def unquoted_fields(fields: Column, missing: bool = False) -> Column:
+    """Fields without their quotes; with ``missing``, tokens for no value become NULL."""
+    return F.transform(fields, lambda f: _null_if_token(_unquote(f)) if missing else _unquote(f))
+
+
 def split_records(files: DataFrame, name_col: str = "file_name", text_col: str = "content"
                   ) -> DataFrame:
     """(file_name, record_in_file, header, fields): one row per non-blank record after the
@@ -72,7 +77,11 @@ def typed_records(files: DataFrame, name_col: str = "file_name", text_col: str =
                   ) -> DataFrame:
     """All records with their typed columns and ``reason`` (NULL for a good record,
     'field_count' or 'unparsable_number:<column>' otherwise)."""
-    recs = split_records(files, name_col, text_col)
+    return type_records(split_records(files, name_col, text_col))
+
+
+def type_records(recs: DataFrame) -> DataFrame:
+    """``split_records`` with typed columns and ``reason``."""
     cols = {}
     bad_number = None
     for name, dtype in RAW_COLUMNS:
