@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillpoint.plans import analytics, dashboard, identity, ml, profiling, quality, reports
+from tillpoint.plans import analytics, audiences, dashboard, identity, ml, orders, profiling, quality, reports
 from tillpoint.plans.increment import load_feed
 from tillpoint.plans.load import ensure_warehouse, etl_load_job, load_from_csv, published_clean, published_star
 from tillpoint.plans.star import StarSchema
@@ -374,6 +374,26 @@ def warehouse_feed_load_job(spark: SparkSession, folder: str) -> DataFrame:
     return read_published(spark, target)["fact_transactions"]
 
 
+def feed_segment_at_purchase_job(spark: SparkSession, folder: str) -> DataFrame:
+    return orders.segment_at_purchase(read_retail_feed(spark, folder), customer_segment_history_job(spark, folder))
+
+
+def combinable_orders_job(spark: SparkSession, folder: str) -> DataFrame:
+    return orders.combinable_orders(read_retail_feed(spark, folder))
+
+
+def order_backlog_by_day_job(spark: SparkSession, folder: str) -> DataFrame:
+    return orders.order_backlog(read_retail_feed(spark, folder))
+
+
+def feed_business_classes_job(spark: SparkSession, folder: str) -> DataFrame:
+    return audiences.business_classes(read_retail_feed(spark, folder))
+
+
+def customer_survey_sample_job(spark: SparkSession, folder: str) -> DataFrame:
+    return audiences.survey_sample(star_from_folder(spark, folder).customers)
+
+
 # ---- entity resolution ---------------------------------------------------------------------
 
 def customer_identity_resolution_job(spark: SparkSession, folder: str) -> DataFrame:
