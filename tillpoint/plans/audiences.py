@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillpoint.functions.expressions import trunc_to_long
+from tillpoint.functions.expressions import first_instant_of_month, trunc_to_long
 from tillpoint.functions.sql_rules import register_rules
+from tillpoint.operators.distinct_sketch import estimate, estimate_common, merge, summarize
 from tillpoint.streaming.feed import latest_per_transaction
 
 
@@ -40,3 +41,22 @@ def business_classes(events: DataFrame) -> DataFrame:
         "transaction_id", "nps_category(cast(cast(Ratings AS BIGINT) AS DOUBLE)) AS nps_category",
         "order_size_bucket(Total_Purchases) AS order_size_bucket",
         "age_group(CASE WHEN Age < 18 THEN 18D WHEN Age > 100 THEN 100D ELSE Age END) AS age_group", "value_segment(spent) AS value_segment")
+
+
+def audience_summaries(fact: DataFrame, products: DataFrame) -> DataFrame:
+    """(month, category, summary) of the customers who bought from a category in a month."""
+    bought = fact.select("product_id", "customer_id", first_instant_of_month("transaction_date").alias("month"))
+    bought = bought.join(products.select("product_id", F.col("product_category").alias("category")), "product_id")
+    return summarize(bought.where("month is not null and category is not null"), ["month", "category"], "customer_id")
+
+
+def audience_overlap(summaries: DataFrame) -> DataFrame:
+    """Estimated sizes of each two audiences, and how many customers they share, from their summaries.
+
+    There are as many pairs as the result has rows; months and categories bound them."""
+    a, b = (summaries.select(*(F.col(c).alias(f"{c}_{side}") for c in summaries.columns)) for side in "ab")
+    first = (F.col("month_a") < F.col("month_b")) | ((F.col("month_a") == F.col("month_b")) & (F.col("category_a") < F.col("category_b")))
+    pairs = a.join(b, first).withColumn("union", merge(F.col("summary_a"), F.col("summary_b")))
+    sizes = [F.round(estimate(F.col(f"summary_{side}"))).cast("long").alias(f"customers_{side}_est") for side in "ab"]
+    both = F.round(estimate_common(F.col("summary_a"), F.col("summary_b"), F.col("union"))).cast("long")
+    return pairs.select("month_a", "category_a", "month_b", "category_b", *sizes, both.alias("both_est"))

@@ -7,17 +7,20 @@ loaded once (``plans.load.ensure_warehouse``) and reused while its input files a
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillpoint.plans import analytics, audiences, dashboard, identity, ml, orders, profiling, quality, reports
+from tillpoint.plans.all_sources import load_all_sources, reload_diff
 from tillpoint.plans.increment import load_feed
 from tillpoint.plans.load import ensure_warehouse, etl_load_job, load_from_csv, published_clean, published_star
 from tillpoint.plans.star import StarSchema
 from tillpoint.schema import DATA_COLUMNS, ORDER_COLUMN
 from tillpoint.sources import csv_export
 from tillpoint.sources.tables import read_retail_feed, read_retail_raw, read_table, spread_files, table_path
-from tillpoint.sources.warehouse import continue_version, current_version, input_fingerprint, read_published, shared_folder
+from tillpoint.sources.warehouse import continue_version, current_version, has_table, input_fingerprint, read_published, shared_folder
 from tillpoint.streaming import feed
 
 
@@ -394,6 +397,36 @@ def customer_survey_sample_job(spark: SparkSession, folder: str) -> DataFrame:
     return audiences.survey_sample(star_from_folder(spark, folder).customers)
 
 
+def audience_overlap_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The summaries are written beside the warehouse version that they belong to, and read from then on."""
+    target = ensure_warehouse(spark, folder)
+    written = f"{current_version(spark, target)}/audiences"
+    if not has_table(spark, written):
+        star = star_from_folder(spark, folder)
+        audiences.audience_summaries(star.fact, star.products).write.parquet(written)
+    return audiences.audience_overlap(spark.read.parquet(written))
+
+
+def _all_sources_target(spark: SparkSession, folder: str) -> str:
+    inputs = [table_path(folder, name) for name in ("retail_raw", "retail_export_files", "retail_feed")]
+    return shared_folder(spark, f"all-sources-{input_fingerprint(spark, inputs)}")
+
+
+def all_sources_load_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Load one warehouse from all sources; always a fresh load."""
+    files = spread_files(read_table(spark, folder, "retail_export_files"))
+    return load_all_sources(spark, read_retail_raw(spark, folder), files, read_retail_feed(spark, folder), _all_sources_target(spark, folder))
+
+
+def warehouse_reload_diff_job(spark: SparkSession, folder: str) -> DataFrame:
+    """What a reload from all sources would change in the published warehouse, which stays as it is."""
+    target = _all_sources_target(spark, folder)
+    if current_version(spark, target) is None:
+        all_sources_load_job(spark, folder)
+    old = read_published(spark, ensure_warehouse(spark, folder))
+    return reload_diff(spark, old, read_published(spark, target), shared_folder(spark, f"reload-review/{uuid.uuid4().hex}"))
+
+
 # ---- entity resolution ---------------------------------------------------------------------
 
 def customer_identity_resolution_job(spark: SparkSession, folder: str) -> DataFrame:

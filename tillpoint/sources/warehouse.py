@@ -46,6 +46,11 @@ def _list_names(spark: SparkSession, path: str) -> list[str]:
     return [s.getPath().getName() for s in fs.listStatus(p)]
 
 
+def has_table(spark: SparkSession, path: str) -> bool:
+    """Whether a table has been written to ``path`` in full."""
+    return "_SUCCESS" in _list_names(spark, path)
+
+
 def discard(spark: SparkSession, path: str) -> None:
     """Remove a folder or marker that the calling load has itself written."""
     fs, p = _hadoop_fs(spark, path)
