@@ -62,6 +62,8 @@ def dashboard_refresh(s: StarSchema) -> DataFrame:
               ["product_category", "nps_category"]),
         _long(reports.sentiment_by_category(f, p, l), "operations", "sentiment_by_category",
               ["product_category", "feedback_sentiment"]),
+        _long(reports.sentiment_matrix(reports.sentiment_by_category(f, p, l)), "operations", "sentiment_matrix",
+              ["product_category"]),
     ]
     return reduce(DataFrame.unionByName, parts)
 
