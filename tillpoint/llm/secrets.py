@@ -19,9 +19,10 @@ spans.  Owners that are null count as one owner.  Every row gets a result, repea
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from tillpoint.llm.expressions import let
+from tillpoint.llm.expressions import let, running, unused
 from tillpoint.llm.staging import stage
 
 KINDS = ("assign", "access", "hex", "key")
@@ -43,18 +44,12 @@ def _spans(text: Column, kind: str) -> Column:
     pattern = PATTERNS[kind]
     empty = F.array().cast("array<struct<start:int,kind:int,end:int,value:string>>")
 
-    def step(acc: Column, x: Column) -> Column:
-        start = acc["at"] + F.length(x["gap"])
-        end = start + F.length(x["match"])
-        span = F.struct(start.alias("start"), F.lit(KINDS.index(kind)).alias("kind"),
-                        end.alias("end"), x["match"].alias("value"))
-        return F.struct(end.alias("at"), F.concat(acc["spans"], F.array(span)).alias("spans"))
-
     def place(found: Column) -> Column:
         gaps = F.slice(F.split(text, pattern, -1), 1, F.size(found))
-        parts = F.zip_with(found, gaps, lambda m, g: F.struct(g.alias("gap"), m.alias("match")))
-        start = F.struct(F.lit(0).alias("at"), empty.alias("spans"))
-        return F.when(F.size(found) > 0, F.aggregate(parts, start, step, lambda acc: acc["spans"])).otherwise(empty)
+        ends = running(F.zip_with(found, gaps, lambda m, g: F.length(g) + F.length(m)), lambda a, b: a + b)
+        spans = F.zip_with(found, F.slice(ends, 2, F.size(found)), lambda m, end: F.struct(
+            (end - F.length(m)).alias("start"), F.lit(KINDS.index(kind)).alias("kind"), end.alias("end"), m.alias("value")))
+        return F.when(F.size(found) > 0, spans).otherwise(empty)
 
     return let(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), place)
 
@@ -75,7 +70,8 @@ def scan_secrets(docs: DataFrame, *, text: str = "text", owner: str = "source",
                  repository: str = "source", keep: list[str] | None = None,
                  example_owners: int = 3, example_repositories: int = 5) -> DataFrame:
     """The columns ``keep`` (by default ``doc_id``) of every row and ``spans``: an array of
-    (start, kind, end, live), ordered by start and then by kind."""
+    (start, kind, end, live), ordered by start and then by kind.  Where a kept column is called
+    ``spans``, the array gets an underscore before its name."""
     kept = keep or ["doc_id"]
     rows = stage(docs.select(F.monotonically_increasing_id().alias("_row"), F.struct(*kept).alias("_kept"),
                              F.col(owner).alias("owner"), F.col(repository).alias("repository"),
@@ -88,16 +84,16 @@ def scan_secrets(docs: DataFrame, *, text: str = "text", owner: str = "source",
                   .groupBy("hash").agg(F.countDistinct("owner").alias("owners"),
                                        F.countDistinct("repository").alias("repositories")))
     live = (F.col("owners") < example_owners) & (F.col("repositories") < example_repositories)
-    judged = (each.join(spread, "hash")
-                  .select("_row", F.struct("start", "kind", "end", live.alias("live")).alias("s"))
-                  .groupBy("_row").agg(F.array_sort(F.collect_list("s")).alias("spans")))
-    key = KINDS.index("key")
-    base = F.filter("spans", lambda s: s["kind"] < key)
-    extra = F.filter("spans", lambda s: (s["kind"] == key) & s["live"] & ~F.exists(
-        base, lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"])))
+    # Spans of kind ``key`` don't overlap each other: one that overlaps a later span overlaps the next.
+    key, order = KINDS.index("key"), W.partitionBy("_row").orderBy("start", "kind")
+    reached = F.max(F.when(F.col("kind") < key, F.col("end"))).over(order.rowsBetween(W.unboundedPreceding, -1))
+    alone = (F.coalesce(reached, F.lit(0)) <= F.col("start")) & (F.lead("start", 1, 2**31 - 1).over(order) >= F.col("end"))
+    judged = (each.join(spread, "hash").select("_row", "start", "kind", "end", live.alias("live"), alone.alias("alone"))
+                  .where((F.col("kind") < key) | (F.col("live") & F.col("alone")))
+                  .groupBy("_row").agg(F.array_sort(F.collect_list(F.struct("start", "kind", "end", "live"))).alias("found")))
     none = F.array().cast("array<struct<start:int,kind:int,end:int,live:boolean>>")
     return (rows.select("_row", "_kept").join(judged, "_row", "left")
-                .select("_kept.*", F.coalesce(F.array_sort(F.concat(base, extra)), none).alias("spans")))
+                .select("_kept.*", F.coalesce("found", none).alias(unused("spans", kept))))
 
 
 def span_list(spans: Column) -> Column:
@@ -109,13 +105,10 @@ def span_list(spans: Column) -> Column:
 
 def redact(text: Column, spans: Column, mark: str = "[secret]") -> Column:
     """The text with each span, or run of overlapping spans, replaced by ``mark``."""
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
-
-    def step(acc: Column, s: Column) -> Column:
-        piece = F.substring(text, acc["at"] + 1, s["start"] - acc["at"])
-        parts = F.when(s["start"] >= acc["at"], F.concat(acc["parts"], F.array(piece, F.lit(mark))))
-        return F.struct(F.greatest(acc["at"], s["end"]).alias("at"),
-                        F.coalesce(parts, acc["parts"]).alias("parts"))
+    def pieces(wide: Column) -> Column:  # four bytes a character, so that places are found at once
+        reached = running(F.transform(spans, lambda s: s["end"]), F.greatest)
+        starts = F.concat(F.transform(spans, lambda s: s["start"]), F.array(F.length(text)))
+        return F.zip_with(reached, starts, lambda a, b: F.when(
+            b >= a, F.decode(F.substring(wide, 4 * a + 1, 4 * (b - a)), "UTF-32")))
 
-    return F.aggregate(spans, start, step, lambda acc: F.concat(
-        F.array_join(acc["parts"], ""), F.substring(text, acc["at"] + 1, F.length(text))))
+    return F.when(text.isNotNull(), F.array_join(let(F.encode(text, "UTF-32"), pieces), mark))
