@@ -140,6 +140,30 @@ def test_secrets(spark):
     assert clean[0] == "é𝄞 [secret]' x" and clean[4] == "see [secret] here" and clean[8] == shared
 
 
+def test_texts_full_of_secrets(spark):
+    """A made-up text with 100,000 assignments, and rows with columns named like the result."""
+    parts = [f"é token={i:08d} " for i in range(100_000)]
+    docs = spark.createDataFrame([(1, "".join(parts), "kept", 5), (2, None, "too", 6)], "doc_id long, text string, spans string, _row int")
+    found = scan_secrets(docs, owner="doc_id", repository="doc_id", keep=docs.columns)
+    clean = found.select("doc_id", "spans", "_row", F.size("_spans").alias("n"), redact(F.col("text"), F.col("_spans")).alias("t"))
+    rows = {r["doc_id"]: r for r in clean.collect()}
+    assert (rows[1]["n"], rows[1]["spans"], rows[1]["_row"]) == (100_000, "kept", 5)
+    assert rows[1]["t"] == "é [secret] " * 100_000
+    assert (rows[2]["n"], rows[2]["spans"], rows[2]["t"]) == (0, "too", None)
+
+
+def test_key_spans_give_way_to_others(spark):
+    # made-up credentials for this test; none is real
+    long = "Qx7" + "mZ4p" * 5
+    texts = [f"{long}/password=longvalue12 {long}", f"{long}{'0a' * 16}Z", f"{'0a' * 16}Z{long} {long}9", f"token={long} x{long}"]
+    docs = spark.createDataFrame([(i, t, None, "s") for i, t in enumerate(texts)], DOC)
+    for r in scan_secrets(docs, keep=["doc_id", "text"]).collect():
+        base = [s for s in r["spans"] if s["kind"] < 3]
+        keys = [m.span() for m in re.finditer(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}", r["text"])]
+        want = [k for k in keys if all(b["end"] <= k[0] or b["start"] >= k[1] for b in base)]
+        assert base and [(s["start"], s["end"]) for s in r["spans"] if s["kind"] == 3] == want
+
+
 def test_mix_meets_targets(spark):
     rng = random.Random(1)
     docs = [(i, "w " * rng.randint(0, 30), None, rng.choice(["a", "b", "b", "b", "c", "é", None])) for i in range(600)]
@@ -183,6 +207,37 @@ def test_languages_on_held_out_texts(spark):
     assert all(0 <= r["score"] <= 1 for r in got.values())
     nothing = learn(spark.createDataFrame([], DOC))
     assert identify(spark.createDataFrame(rows[:1], DOC), nothing).first()["lang_pred"] == "und"
+    wordless = learn(spark.createDataFrame([(1, "12", "aa", None)], DOC))
+    assert identify(spark.createDataFrame(odd, DOC), wordless).where("lang_pred = 'und'").count() == 3
+
+
+def test_every_word_of_the_sample_counts(spark):
+    """Scores equal a plain version with one count added, for words seen once and for unseen ones."""
+    taught = [("aa", "solo pa pa"), ("bb", "pa unus pau"), ("cc", "zu")]
+    model = learn(spark.createDataFrame([(i, t, l, None) for i, (l, t) in enumerate(taught)], DOC))
+    counts = {l: Counter(t.split()) for l, t in taught}
+    grams = {l: Counter(f"<{w}>"[i:i + n] for w in t.split() for n in range(1, 6) for i in range(len(w) + 3 - n))
+             for l, t in taught}
+
+    def log(table, of, lang):
+        alike = {g for c in table.values() for g in c if table is counts or len(g) == len(of)}
+        return math.log((table[lang][of] + 1) / sum(table[lang][g] + 1 for g in alike))
+
+    def plain(word, lang):
+        if any(word in c for c in counts.values()):
+            return log(counts, word, lang)
+        for n in range(5, 0, -1):
+            found = [g for i in range(len(word) + 3 - n) if any((g := f"<{word}>"[i:i + n]) in c for c in grams.values())]
+            if found:
+                return sum(log(grams, g, lang) for g in found) / len(found)
+        return 0.0
+
+    texts = ["solo", "unus pa", "solos", "paus zuz", "zu 1 zu"]
+    for r in identify(spark.createDataFrame([(i, t, None, None) for i, t in enumerate(texts)], DOC), model).collect():
+        total = {l: sum(plain(w, l) for w in r["text"].split() if w.isalpha()) for l in counts}
+        best = max(total, key=total.get)
+        assert r["lang_pred"] == best
+        assert r["score"] == pytest.approx(1 / sum(math.exp(x - total[best]) for x in total.values()), rel=1e-5)
 
 
 def test_word_scores_and_code_lengths(spark, texts):

@@ -30,29 +30,35 @@ _CACHE_NUMBERS = 1_000_000
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Log frequencies per language: ``known[word]`` and ``known[n-gram with length n]`` give a
-    row of ``table``.  N-grams carry a leading ``n:`` so that they never meet a word."""
+    """Log frequencies of words and n-grams, kept only for the languages that have them.
+
+    Entry i of ``entries`` has the log frequencies ``logs[starts[i]:starts[i + 1]]`` in the languages
+    ``where[...]`` of the same places; in every other language it has ``unseen[kind]``, where kind is 0
+    for words and n for n-grams of n letters.  N-grams carry a leading ``n:``, so that they never meet a
+    word."""
 
     languages: tuple[str, ...]
-    known: dict[str, int]
-    table: np.ndarray
+    entries: pa.Array
+    starts: np.ndarray
+    where: np.ndarray
+    logs: np.ndarray
+    unseen: np.ndarray
     longest: int
 
 
 def learn(labelled: DataFrame, *, text: str = "text", lang: str = "lang", key: str = "doc_id",
-          texts_per_language: int = 2_000, words: int = 200_000, grams: int = 100_000,
-          longest: int = 5) -> LanguageModel:
+          texts_per_language: int = 2_000, longest: int = 5) -> LanguageModel:
     """Fit a model on a bounded sample of labelled rows.
 
     About ``texts_per_language`` rows of each language are taken by a hash of ``key``, so reruns
-    agree.  The model keeps the ``words`` most frequent words and ``grams`` most frequent
-    n-grams (1 to ``longest`` letters) of the sample, which bounds what every executor holds."""
+    agree.  Every word of the sample and every n-gram of it (1 to ``longest`` letters) counts."""
     rows = labelled.select(F.col(key).alias("k"), F.col(lang).alias("l"), F.col(text).alias("t"))
     rows = rows.where("l is not null and t is not null")
     sizes = {r["l"]: r["n"] for r in rows.groupBy("l").agg(F.count("*").alias("n")).collect()}
     languages = tuple(sorted(sizes))
     if not languages:
-        return LanguageModel((), {}, np.zeros((0, 0)), longest)
+        none = np.zeros(0, np.int64)
+        return LanguageModel((), pa.array([], pa.string()), np.zeros(1, np.int64), none, none, np.zeros((longest + 1, 0)), longest)
     share = F.create_map(*(F.lit(x) for name, n in sizes.items()
                            for x in (name, int(min(1.0, texts_per_language / n) * 1_000_000))))
     sample = rows.where(F.pmod(F.xxhash64("k"), F.lit(1_000_000)) < share[F.col("l")])
@@ -60,25 +66,27 @@ def learn(labelled: DataFrame, *, text: str = "text", lang: str = "lang", key: s
                      .groupBy("l", "w").agg(F.sum("n").alias("n")))
     parts = (counted.mapInArrow(lambda batches: _count_grams(batches, longest), "l string, w string, n long")
                     .groupBy("l", "w").agg(F.sum("n").alias("n")))
-    known: dict[str, int] = {}
-    tables = [_frequencies(part, languages, limit, known)
-              for part, limit in ((counted, words), (parts, grams))]
-    return LanguageModel(languages, known, np.concatenate(tables), longest)
-
-
-def _frequencies(counts: DataFrame, languages: tuple[str, ...], limit: int,
-                 known: dict[str, int]) -> np.ndarray:
-    """Log frequency of the ``limit`` most frequent entries in each language, with one added to
-    each count; n-grams are compared with those of their own length."""
-    each = [F.sum(F.when(F.col("l") == name, F.col("n")).otherwise(0)).alias(f"n{i}") for i, name in enumerate(languages)]
-    table = (counts.groupBy("w").agg(F.sum("n").alias("total"), *each)
-                   .where("total > 1").orderBy(F.desc("total"), "w").limit(limit).toArrow())
-    entries = table["w"].to_pylist()
-    found = np.stack([table[f"n{i}"].to_numpy() for i in range(len(languages))], axis=1) + 1.0
-    kinds = np.array([int(w[0]) if w[1:2] == ":" else 0 for w in entries], np.int64)
-    totals = np.stack([np.bincount(kinds, column, 10) for column in found.T], axis=1)
-    known.update(zip(entries, range(len(known), len(known) + len(entries))))
-    return np.log(found / totals[kinds])
+    return _frequencies(counted.unionAll(parts), languages, longest)
+
+
+def _frequencies(counts: DataFrame, languages: tuple[str, ...], longest: int) -> LanguageModel:
+    """The model of these counts, with one added to each; n-grams are compared with those of their own
+    length."""
+    number = F.array_position(F.array(*map(F.lit, languages)), F.col("l")) - 1
+    kind = F.when(F.substring("w", 2, 1) == ":", F.substring("w", 1, 1)).otherwise("0")
+    table = counts.select("w", number.cast("int").alias("l"), "n", kind.cast("int").alias("kind")).toArrow().combine_chunks()
+    coded = table["w"].combine_chunks().dictionary_encode()
+    at, place, times, kinds = (c.to_numpy() for c in (coded.indices, table["l"], table["n"], table["kind"]))
+    sizes = np.zeros(len(coded.dictionary), np.int64)
+    sizes[at] = kinds
+    totals = np.zeros((longest + 1, len(languages)))
+    np.add.at(totals, (kinds, place), times)
+    totals += np.bincount(sizes, minlength=longest + 1)[:, None]
+    order = np.argsort(at, kind="stable")
+    starts = np.r_[0, np.cumsum(np.bincount(at, minlength=len(sizes)))]
+    logs = np.log((times + 1.0) / totals[kinds, place])
+    return LanguageModel(languages, coded.dictionary, starts, place[order].astype(np.int32), logs[order].astype(np.float32),
+                         -np.log(np.maximum(totals, 1)), longest)
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -112,7 +120,7 @@ class _Scorer:
 
     def __init__(self, model: LanguageModel):
         self.model = model
-        self.known = np.concatenate([model.table, np.zeros((1, len(model.languages)))])
+        self.known = {word: i for i, word in enumerate(model.entries.to_pylist())}
         self.rows: dict[str, int] = {}
         self.most = max(10_000, _CACHE_NUMBERS // max(len(model.languages), 1))
         self.table = np.zeros((self.most, len(model.languages)))
@@ -120,31 +128,45 @@ class _Scorer:
 
     def add(self, words: list[str]) -> None:
         """Give each new word its row of ``table``; row 0 is for what holds no letter."""
-        evidence, starts = [], []
+        evidence, starts, kinds = [], [], []
         for word in words:
             letters = word if word.isalpha() else "".join(c for c in word if c.isalpha())
             self.rows[word] = self.used + len(starts) if letters else 0
             if letters:
                 starts.append(len(evidence))
-                evidence += self.evidence(letters)
+                kind, found = self.evidence(letters)
+                kinds.append(kind)
+                evidence += found
         if starts:
             sizes = np.diff([*starts, len(evidence)])
-            rows = np.add.reduceat(self.known[evidence], starts) / sizes[:, None]
-            self.table[self.used:self.used + len(starts)] = rows
+            self.table[self.used:self.used + len(starts)] = self.means(np.array(evidence, np.int64), sizes, np.array(kinds))
             self.used += len(starts)
 
-    def evidence(self, word: str) -> list[int]:
-        """Rows of ``known`` whose mean speaks for the word."""
-        known = self.model.known
+    def means(self, evidence: np.ndarray, sizes: np.ndarray, kinds: np.ndarray) -> np.ndarray:
+        """For each word the mean log frequencies of its ``sizes`` entries, all of one kind; a word
+        without entries says nothing."""
+        model = self.model
+        rows = np.where(sizes[:, None] > 0, model.unseen[kinds], 0.0)
+        lengths = model.starts[evidence + 1] - model.starts[evidence]
+        places = np.repeat(model.starts[evidence] - np.r_[0, np.cumsum(lengths)][:-1], lengths) + np.arange(lengths.sum())
+        word = np.repeat(np.repeat(np.arange(len(sizes)), sizes), lengths)
+        language = model.where[places]
+        above = (model.logs[places] - model.unseen[np.repeat(np.repeat(kinds, sizes), lengths), language]) / sizes[word]
+        np.add.at(rows, (word, language), above)
+        return rows
+
+    def evidence(self, word: str) -> tuple[int, list[int]]:
+        """Kind and numbers of the entries whose mean speaks for the word."""
+        known = self.known
         if word in known:
-            return [known[word]]
+            return 0, [known[word]]
         padded = f"<{word}>"
         for n in range(min(self.model.longest, len(padded)), 0, -1):
             found = [known[g] for i in range(len(padded) - n + 1)
                      if (g := f"{n}:{padded[i:i + n]}") in known]
             if found:
-                return found
-        return [len(self.known) - 1]
+                return n, found
+        return 0, []
 
     def judge(self, text: str | None) -> tuple[str, float]:
         counts = Counter(_WORD.findall(text.lower())) if text else {}
