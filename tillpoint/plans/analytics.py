@@ -289,14 +289,13 @@ def approx_distinct_customers_by_month(f: DataFrame, rsd: float = 0.01) -> DataF
              .agg(F.approx_count_distinct("customer_id", rsd).alias("customers_est")))
 
 
-def products_bought_together(f: DataFrame) -> DataFrame:
-    """Every pair of products with common customers, and its lift over chance.
+def common_customers(f: DataFrame) -> DataFrame:
+    """Every pair of products with common customers: how many bought each and how many both.
 
     Purchases are reduced to distinct (customer, product) first, so even a customer with a large
     share of all rows brings no more pairs than the catalogue has."""
     bought = f.select("customer_id", "product_id").distinct()
     buyers = bought.groupBy("product_id").agg(F.count("*").alias("n"))
-    everyone = f.agg(F.count_distinct("customer_id")).first()[0]
     a = bought.select("customer_id", F.col("product_id").alias("product_a"))
     b = bought.select("customer_id", F.col("product_id").alias("product_b"))
     pairs = (a.join(b, "customer_id").where("product_a < product_b")
@@ -304,7 +303,35 @@ def products_bought_together(f: DataFrame) -> DataFrame:
     for side in "ab":
         pairs = pairs.join(buyers.select(F.col("product_id").alias(f"product_{side}"),
                                          F.col("n").alias(f"customers_{side}")), f"product_{side}")
+    return pairs
+
+
+def products_bought_together(f: DataFrame) -> DataFrame:
+    """Every pair of products with common customers, and its lift over chance."""
+    everyone = f.agg(F.count_distinct("customer_id")).first()[0]
     lift = (F.col("customers_both") * F.lit(float(everyone))
             / (F.col("customers_a").cast("double") * F.col("customers_b")))
-    return pairs.select("product_a", "product_b", "customers_a", "customers_b", "customers_both",
-                        lift.alias("lift"))
+    return common_customers(f).select("product_a", "product_b", "customers_a", "customers_b", "customers_both",
+                                      lift.alias("lift"))
+
+
+def product_recommendations(f: DataFrame, size: int = 5) -> DataFrame:
+    """Up to ``size`` products for every customer that they haven't bought, each with the purchase
+    most like it.  Two products are alike by the share of common customers among those of either.
+
+    A customer with n products needs only the n + size - 1 products most like each of them: at most
+    n - 1 of those are bought already, and the others come before anything further down."""
+    bought = f.select("customer_id", "product_id").where("customer_id is not null and product_id is not null").distinct()
+    alike = F.col("customers_both") / (F.col("customers_a") + F.col("customers_b") - F.col("customers_both"))
+    both_ways = F.explode(F.array(*(F.struct(F.col(x).alias("because_of"), F.col(y).alias("product_id"))
+                                    for x, y in (("product_a", "product_b"), ("product_b", "product_a")))))
+    near = (common_customers(f).select((-alike).alias("far"), both_ways.alias("pair")).groupBy("pair.because_of")
+            .agg(F.array_sort(F.collect_list(F.struct("far", "pair.product_id"))).alias("near")))
+    owned = bought.groupBy("customer_id").agg(F.count("*").cast("int").alias("n"))
+    found = (bought.withColumnRenamed("product_id", "because_of").join(owned, "customer_id").join(near, "because_of")
+                   .select("customer_id", "because_of", F.explode(F.slice("near", F.lit(1), F.col("n") + size - 1)).alias("x"))
+                   .groupBy("customer_id", "x.product_id").agg(F.min(F.struct("x.far", "because_of")).alias("best"))
+                   .join(bought, ["customer_id", "product_id"], "left_anti"))
+    order = Window.partitionBy("customer_id").orderBy("best.far", "product_id")
+    return (found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= size)
+                 .select("customer_id", "rank", "product_id", "best.because_of", (-F.col("best.far")).alias("score")))

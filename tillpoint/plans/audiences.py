@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tillpoint.functions.expressions import first_instant_of_month, trunc_to_long
 from tillpoint.functions.sql_rules import register_rules
 from tillpoint.operators.distinct_sketch import estimate, estimate_common, merge, summarize
+from tillpoint.schema import ORDER_COLUMN
 from tillpoint.streaming.feed import latest_per_transaction
 
 
@@ -60,3 +61,31 @@ def audience_overlap(summaries: DataFrame) -> DataFrame:
     sizes = [F.round(estimate(F.col(f"summary_{side}"))).cast("long").alias(f"customers_{side}_est") for side in "ab"]
     both = F.round(estimate_common(F.col("summary_a"), F.col("summary_b"), F.col("union"))).cast("long")
     return pairs.select("month_a", "category_a", "month_b", "category_b", *sizes, both.alias("both_est"))
+
+
+PROFILE = ["country", "state", "city", "age_group", "customer_gender"]
+
+
+def anonymous_release(customers: DataFrame, clean: DataFrame, smallest: int = 10) -> DataFrame:
+    """Customer profiles in which at least ``smallest`` customers share each place, age band and gender.
+
+    Customers of smaller groups lose their city, then their state, then their country, and are grouped
+    anew among themselves each time; those still in a small group at the end are left out.  A customer's
+    place is that of their first transaction.  Nulls count as equal.
+
+    Customers are counted for each profile first, so the rounds only handle distinct profiles."""
+    first = F.min_by(F.struct("Country", "State", "City"), ORDER_COLUMN).alias("at")
+    places = clean.groupBy(F.col("Customer_ID").alias("customer_id")).agg(first)
+    rows = (customers.join(places, "customer_id")
+                     .select(F.struct(F.col("at.Country").alias("country"), F.col("at.State").alias("state"), F.col("at.City").alias("city"),
+                                      "age_group", "customer_gender").alias("profile"),
+                             "customer_segment", "value_segment", "lifetime_transactions"))
+    groups = rows.groupBy("profile").agg(F.count("*").alias("n")).withColumn("shown", F.col("profile")).withColumn("small", F.lit(True))
+    for removed in (None, "city", "state", "country"):
+        if removed:
+            nothing = F.lit(None).cast("string")
+            groups = groups.withColumn("shown", F.when(F.col("small"), F.col("shown").withField(removed, nothing)).otherwise(F.col("shown")))
+        together = F.sum("n").over(Window.partitionBy("small", "shown"))
+        groups = groups.withColumn("small", F.col("small") & (together < smallest))
+    return (rows.join(groups.where("not small").select("profile", "shown"), "profile")
+                .select(*(f"shown.{c}" for c in PROFILE), "customer_segment", "value_segment", "lifetime_transactions"))

@@ -226,6 +226,10 @@ def products_bought_together_job(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.products_bought_together(star_from_folder(spark, folder).fact)
 
 
+def product_recommendations_job(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.product_recommendations(star_from_folder(spark, folder).fact)
+
+
 def approx_distinct_customers_by_month_job(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.approx_distinct_customers_by_month(star_from_folder(spark, folder).fact)
 
@@ -397,6 +401,10 @@ def customer_survey_sample_job(spark: SparkSession, folder: str) -> DataFrame:
     return audiences.survey_sample(star_from_folder(spark, folder).customers)
 
 
+def anonymous_customer_release_job(spark: SparkSession, folder: str) -> DataFrame:
+    return audiences.anonymous_release(star_from_folder(spark, folder).customers, clean_from_folder(spark, folder))
+
+
 def audience_overlap_job(spark: SparkSession, folder: str) -> DataFrame:
     """The summaries are written beside the warehouse version that they belong to, and read from then on."""
     target = ensure_warehouse(spark, folder)
