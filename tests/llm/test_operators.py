@@ -14,6 +14,7 @@ from tillpoint.llm.chats import maximal_chats
 from tillpoint.llm.contamination import contained_items
 from tillpoint.llm.context_tree import score_texts
 from tillpoint.llm.hamming import nearest_codes, sign_codes
+from tillpoint.llm.jobs import document_secrets
 from tillpoint.llm.languages import identify, learn
 from tillpoint.llm.mixing import mix_sources
 from tillpoint.llm.near_duplicates import near_duplicates
@@ -140,6 +141,17 @@ def test_secrets(spark):
     assert clean[0] == "é𝄞 [secret]' x" and clean[4] == "see [secret] here" and clean[8] == shared
 
 
+def test_secret_counts_by_kind(spark, tmp_path):
+    # made-up credentials for this test; none is real
+    key, digits = "AKIA" + "B2" * 7, "0a" * 20
+    texts = [f"{digits} {digits} token=longvalue1", f"{key} {digits}", f"token=longvalue1 {key} {key} {key}", "none", None]
+    spark.createDataFrame([(i, t, None, "s") for i, t in enumerate(texts)], DOC).write.parquet(f"{tmp_path}/documents.parquet")
+    for r in document_secrets(spark, str(tmp_path)).collect():
+        spans = brute_spans(texts[r["doc_id"]])
+        assert [r["n_assign"], r["n_access"], r["n_hex"]] == [spans.count(f"{k}:") for k in KINDS[:3]]
+        assert r["base_sha256"] == hashlib.sha256(spans.encode()).hexdigest()
+
+
 def test_texts_full_of_secrets(spark):
     """A made-up text with 100,000 assignments, and rows with columns named like the result."""
     parts = [f"é token={i:08d} " for i in range(100_000)]

@@ -63,8 +63,11 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     A document's source stands for both the repository and the owner of what it holds."""
     found = scan_secrets(read_table(spark, folder, "documents"))
     base = F.filter("spans", lambda s: s["kind"] < KINDS.index("key"))
-    counts = [F.size(F.filter("spans", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{name}")
-              for k, name in enumerate(KINDS[:3])]
+
+    def number_of(kind: int) -> Column:
+        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long")
+
+    counts = [number_of(k).alias(f"n_{name}") for k, name in enumerate(KINDS[:3])]
     return found.select("doc_id", *counts, F.sha2(span_list(base), 256).alias("base_sha256"),
                         span_list(F.col("spans")).alias("spans"),
                         F.size(F.filter("spans", lambda s: s["live"])).cast("long").alias("n_live"))
