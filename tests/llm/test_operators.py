@@ -268,6 +268,14 @@ def test_word_scores_and_code_lengths(spark, texts):
     assert np.mean(held) > -math.log10(12)  # far fewer choices for each byte than 256
 
 
+def test_score_keeps_up_with_the_word_model(spark, texts):
+    """Also where few texts teach how words are spelled."""
+    rows = [(i, t, i % 2 == 0) for i, t in enumerate(texts[:30])]
+    found = score_texts(spark.createDataFrame(rows, "doc_id long, text string, train boolean")).collect()
+    assert len(found) == len(rows)
+    assert all(math.isfinite(r["score"]) and r["score"] > r["base_score"] - 0.5 for r in found)
+
+
 def test_context_tree_is_a_distribution():
     from tillpoint.llm.context_tree import Trunk, context_codes, price_codes, weigh_branches
     data = np.frombuffer(b"the tree then the three", np.uint8)

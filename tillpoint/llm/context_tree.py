@@ -14,8 +14,11 @@ The counts come from all training texts and grow with them, so the tree is never
   numbers.  It is worked out on Spark's driver and sent to the tasks.
 * The price of each context and byte goes back to the blocks that asked for it.
 
-Beside the model's log probability each text gets that of a plain word model with add-one
-smoothing, whose counts reach the blocks in the same way.
+A plain word model with add-one smoothing learns from the same texts; its counts reach the blocks in
+the same way.  It needs few texts to know common words, where the context tree still has to learn how
+they are spelled.  So the score averages three models of a text: the context tree, the word model, and
+one that averages both anew for each word.  As in the word model, all unknown words count as one there,
+and the white space between words is free.
 
 A-Z are lower-cased.  Every text has one end token (and end byte), so a null or empty text scores
 the end alone.  Without training texts every bit costs log10(2) and every word is unknown.
@@ -243,8 +246,14 @@ def _ask(block: pa.Table) -> pa.Table:
     return pa.concat_tables(tables)
 
 
-def _judge(texts: pa.Table, answers: pa.Table) -> pa.Table:
-    """Numbers of words, and log probabilities under both models, of a block's texts."""
+def _average(*scores: np.ndarray) -> np.ndarray:
+    """Log10 of the mean of probabilities given by their log10."""
+    return np.logaddexp.reduce([x * np.log(10) for x in scores]) / np.log(10) - np.log10(len(scores))
+
+
+def _judge(texts: pa.Table, answers: pa.Table, ended: int, smoothed: int) -> pa.Table:
+    """Numbers of tokens, and log10 probabilities under the word model and the average of all, of a
+    block's texts.  ``ended`` training texts had an end token; ``smoothed`` divides the words' counts."""
     context = answers["context"].to_numpy()
     keys, values = answers["key"].to_numpy().view(_U), answers["value"].to_numpy()
     lists = []
@@ -256,39 +265,43 @@ def _judge(texts: pa.Table, answers: pa.Table) -> pa.Table:
     for _, data, offsets in text_slices(texts["text"].combine_chunks(), SLICE_BYTES):
         starts, ends, firsts = word_spans(data, offsets)
         count = n[np.searchsorted(words, hash_spans(data, starts, ends))] if len(starts) else np.zeros(0)
-        sums = [np.r_[0, np.cumsum(x)][firsts] for x in (np.log10(count + 1), count > 0)]
+        count = np.insert(count, firsts[1:], ended)
         found, begins = context_codes(data, offsets)
-        score = np.add.reduceat(price[np.searchsorted(codes, found)], begins)
-        parts.append(np.stack([np.diff(firsts), np.diff(sums[1]), np.diff(sums[0]), score]))
-    tokens, seen, logs, score = np.concatenate(parts, axis=1)
-    vocabulary = np.zeros(len(tokens), np.int64)
-    vocabulary[:1] = np.count_nonzero(answers["first"].to_numpy() & (values > 0))
-    return pa.table({"id": texts["id"], "train": texts["train"], "words": tokens.astype(np.int64),
-                     "seen": seen.astype(np.int64), "logs": logs, "score": score, "vocabulary": vocabulary})
+        # a token's bytes reach up to the next token; those before the first word belong to it
+        order, tokens = np.arange(len(begins)), np.diff(firsts) + 1
+        first = firsts[:-1] + order
+        places = np.insert(starts + np.repeat(order, tokens - 1), firsts[1:], begins + np.diff(offsets))
+        places[first] = begins
+        by_word = np.log10(count + 1) - np.log10(smoothed)
+        by_context = np.add.reduceat(price[np.searchsorted(codes, found)], places)
+        base, tree, both = (np.add.reduceat(x, first) for x in (by_word, by_context, _average(by_word, by_context)))
+        parts.append(np.stack([tokens, np.add.reduceat(count > 0, first, dtype=np.int64), base,
+                               _average(base, tree, both) if ended else tree]))
+    tokens, known, base, score = np.concatenate(parts, axis=1)
+    return pa.table({"id": texts["id"], "train": texts["train"], "n_tokens": tokens.astype(np.int64),
+                     "n_known": known.astype(np.int64), "base_score": base, "score": score})
 
 
 def score_texts(docs: DataFrame, *, key: str = "doc_id", text: str = "text", train: str = "train") -> DataFrame:
     """(key, train, n_tokens, n_known, train_tokens, base_score, score) for every row; rows whose
     ``train`` column is true are what both models learn from."""
     rows = docs.select(F.col(key).alias("id"), F.coalesce(F.col(train), F.lit(False)).alias("train"), F.col(text).alias("text"))
-    total = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    total, ended = (x or 0 for x in rows.agg(F.sum(F.octet_length("text")), F.count_if("train")).first())
     deal = F.pmod(F.xxhash64("id", F.octet_length("text")), F.lit(total // BLOCK_BYTES + 1))
     rows = rows.withColumn("block", deal)
     asked = stage(rows.groupBy("block").applyInArrow(_ask, "block long, context boolean, key long, n long"))
     words, contexts = asked.where("not context"), asked.where("context")
-    same = W.partitionBy("key")
-    words = words.select("block", "context", "key", F.sum("n").over(same).cast("double").alias("value"),
-                         (F.min("block").over(same) == F.col("block")).alias("first"))
+    counts = words.groupBy("key").agg(F.sum("n").alias("n"))
+    seen, vocabulary = (x or 0 for x in counts.agg(F.sum("n"), F.count_if(F.col("n") > 0)).first())
+    tokens = seen + ended
+    smoothed = tokens + vocabulary + (ended > 0) + 1
+    words = words.select("block", "context", "key", F.sum("n").over(W.partitionBy("key")).cast("double").alias("value"))
     prices = _context_prices(stage(contexts.groupBy("key").agg(F.sum("n").alias("n"))))
-    contexts = contexts.join(prices, "key").select("block", "context", "key", F.col("price").alias("value"), F.lit(False).alias("first"))
+    contexts = contexts.join(prices, "key").select("block", "context", "key", F.col("price").alias("value"))
 
     kind = rows.schema["id"].dataType.simpleString()
     judged = stage(rows.groupBy("block").cogroup(words.unionByName(contexts).groupBy("block")).applyInArrow(
-        _judge, f"id {kind}, train boolean, words long, seen long, logs double, score double, vocabulary long"))
-    sums = judged.agg(F.count_if("train"), F.sum(F.when(F.col("train"), F.col("words") + 1)), F.sum("vocabulary")).first()
-    texts, tokens, vocabulary = (x or 0 for x in sums)
-    smoothed = tokens + vocabulary + (texts > 0) + 1
-    base = F.col("logs") + F.log10(F.lit(texts + 1.0)) - (F.col("words") + 1) * F.log10(F.lit(float(smoothed)))
-    return judged.select(F.col("id").alias(key), "train", (F.col("words") + 1).alias("n_tokens"),
-                         (F.col("seen") + int(texts > 0)).alias("n_known"), F.lit(tokens).cast("long").alias("train_tokens"),
-                         base.alias("base_score"), "score")
+        lambda texts, answers: _judge(texts, answers, ended, smoothed),
+        f"id {kind}, train boolean, n_tokens long, n_known long, base_score double, score double"))
+    return judged.select(F.col("id").alias(key), "train", "n_tokens", "n_known", F.lit(tokens).cast("long").alias("train_tokens"),
+                         "base_score", "score")
