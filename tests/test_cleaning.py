@@ -6,6 +6,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from tillpoint.operators.cleaning import dedup_rows, shared_hashes
 from tillpoint.plans import reports
 from tillpoint.plans.clean import clean_transactions
 from tillpoint.plans.star import build_star_schema
@@ -123,3 +124,15 @@ def test_empty_fact_gives_null_rates(star, spark):
     assert row.delivery_rate is None and row.cancel_rate is None and row.same_day_rate is None
     kpi = reports.executive_kpis(empty).first()
     assert kpi.total_revenue is None and kpi.total_tx == 0 and kpi.aov is None
+
+
+def test_only_rows_with_a_shared_hash_are_grouped(spark):
+    columns = ["a", "b", "x"]
+    rows = [(5, "u", None, 0.0), (3, "u", None, -0.0), (4, None, "u", 0.0), (9, None, None, None), (7, None, None, None),
+            (1, "v", "w", 1.5), (2, "v", "w", 2.5)]
+    df = spark.createDataFrame(rows, "n long, a string, b string, x double")
+    shared = shared_hashes(df, columns)
+    assert shared.count() == 2  # one of 3, 4 and 5, where nulls don't count, and one of 7 and 9
+    found = dedup_rows(df, columns, "n", shared)
+    assert sorted(r["n"] for r in found.collect()) == [1, 2, 3, 4, 7]
+    assert sorted(map(str, found.collect())) == sorted(map(str, dedup_rows(df, columns, "n").collect()))
