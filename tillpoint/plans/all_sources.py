@@ -7,7 +7,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillpoint.operators.cleaning import dedup_rows
+from tillpoint.operators.cleaning import dedup_rows, shared_hashes
 from tillpoint.operators.versions import compare_versions
 from tillpoint.plans.load import STAGING, load_warehouse, staging_clean
 from tillpoint.schema import DATA_COLUMNS, ORDER_COLUMN, PUBLISH_ORDER
@@ -42,13 +42,15 @@ def load_all_sources(spark: SparkSession, raw: DataFrame, files: DataFrame, even
     rows.write.parquet(f"{work}/records")
     rows = spark.read.parquet(f"{work}/records")
     load_warehouse(spark, rows, target, run_id=run)
+    shared_hashes(rows, DATA_COLUMNS).write.parquet(f"{work}/shared_hashes")
 
     source = F.when(F.col(ORDER_COLUMN) <= ends[0], "export").when(F.col(ORDER_COLUMN) <= ends[1], "files").otherwise("feed")
 
     def by_source(table: DataFrame, value: Column) -> dict[str, float]:
         return {r[0]: r[1] for r in table.groupBy(source).agg(value).collect()}
 
-    records, distinct = by_source(rows, F.count("*")), by_source(dedup_rows(rows, DATA_COLUMNS, ORDER_COLUMN), F.count("*"))
+    records, distinct = by_source(rows, F.count("*")), by_source(
+        dedup_rows(rows, DATA_COLUMNS, ORDER_COLUMN, spark.read.parquet(f"{work}/shared_hashes")), F.count("*"))
     clean = staging_clean(spark, target)
     loaded, revenue = by_source(clean, F.count("*")), by_source(clean, F.sum("Total_Amount"))
     sent, keyed = events.agg(F.count("*"), F.count("Transaction_ID")).first()
