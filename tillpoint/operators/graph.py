@@ -37,12 +37,12 @@ def connected_components(edges: DataFrame, nodes: DataFrame | None = None,
     (column ``node``) adds isolated nodes."""
     e = edges.select("src", "dst").where(F.col("src") != F.col("dst"))
     both = e.unionByName(e.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    both = _materialize(both, checkpoint)  # every round reads the edges again
+    both = materialize(both, checkpoint)  # every round reads the edges again
     ends = both.select(F.col("src").alias("node"))
     if nodes is not None:
         ends = ends.unionByName(nodes.select("node"))
     labels = ends.distinct().withColumn("label", F.col("node"))
-    labels = _materialize(labels, checkpoint)
+    labels = materialize(labels, checkpoint)
     for _ in range(max_rounds):
         # smallest neighbour label
         nbr = (both.join(labels.withColumnRenamed("node", "src"), "src")
@@ -53,7 +53,7 @@ def connected_components(edges: DataFrame, nodes: DataFrame | None = None,
         hop = step.select(F.col("node").alias("label"), F.col("label").alias("ll"))
         jumped = (step.join(hop, "label", "left")
                       .select("node", F.least("label", F.coalesce("ll", "label")).alias("label")))
-        jumped = _materialize(jumped, checkpoint)
+        jumped = materialize(jumped, checkpoint)
         changed = (jumped.join(labels.withColumnRenamed("label", "old"), "node")
                          .where(F.col("label") != F.col("old")).count())
         labels = jumped
@@ -64,8 +64,8 @@ def connected_components(edges: DataFrame, nodes: DataFrame | None = None,
     return labels.withColumnRenamed("label", "component")
 
 
-def _materialize(df: DataFrame, checkpoint: bool) -> DataFrame:
-    """Write the round's labels to the checkpoint folder (``spark.checkpoint.dir``) and read
+def materialize(df: DataFrame, checkpoint: bool = True) -> DataFrame:
+    """Write the rows, as a round's labels, to the checkpoint folder (``spark.checkpoint.dir``) and read
     them back with the lineage cut; without a checkpoint folder, keep them in memory/disk."""
     if checkpoint and df.sparkSession.sparkContext.getCheckpointDir():
         return df.checkpoint(eager=True)

@@ -16,6 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tillpoint.operators.graph import materialize
+
 BUCKETS = 4096
 
 
@@ -50,7 +52,8 @@ def compare_versions(old: DataFrame, new: DataFrame, key: str, tolerance: float
     finally:
         digests.unpersist()
     old, new = (rows.where(_bucket(key).isin(open_buckets)) if open_buckets else rows.limit(0) for rows in (old, new))
-    rest = _unequal_by_key(old, new, key, tolerance) if tolerance else _unequal_copies(old, new)
+    # few rows are left by now: kept, so that the tables are matched once for the counts and the rows
+    rest = materialize(_unequal_by_key(old, new, key, tolerance) if tolerance else _unequal_copies(old, new))
     sides = rest.groupBy(key).agg(F.sum("n_old").alias("n_old"), F.sum("n_new").alias("n_new"))
     pairs = F.least("n_old", "n_new")
     changed, removed, added = (x or 0 for x in sides.agg(F.sum(pairs), F.sum(F.col("n_old") - pairs), F.sum(F.col("n_new") - pairs)).first())
